@@ -34,13 +34,9 @@ def parse_iso_utc(text: Column) -> Column:
     The text must match exactly (no trimming) and name a real calendar time.
     """
     def part(i: int) -> Column:
-        return F.regexp_extract(text, ISO_UTC, i)
+        return F.regexp_extract(text, ISO_UTC, i).try_cast("int")
 
-    frac = F.regexp_extract(text, ISO_UTC, 7)
-    seconds = (part(6).cast("int") + F.when(frac == "", F.lit(0)).otherwise(F.concat(F.lit("0"), frac)).cast("decimal(8,6)")).cast("decimal(8,6)")
+    seconds = F.concat(F.regexp_extract(text, ISO_UTC, 6), F.regexp_extract(text, ISO_UTC, 7)).try_cast("decimal(8,6)")
     matched = text.rlike(ISO_UTC)
-    stamp = F.try_make_timestamp(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), seconds, F.lit("UTC"),
-    )
-    return F.when(matched & (part(6).cast("int") < 60), stamp)
+    stamp = F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5), seconds, F.lit("UTC"))
+    return F.when(matched & (part(6) < 60), stamp)
