@@ -7,7 +7,7 @@ file), keeps its own checkpoint in a fresh folder under the session's
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tidewater import paths, sources
 from tidewater.functions.time import utc_date
@@ -20,6 +20,9 @@ from tidewater.sinks import keyed
 from tidewater.sources.progress import EARLIEST, LATEST
 from tidewater.streaming.outputs import AVAILABLE_NOW, Locations, read_output, run_outputs, summary_of
 
+# Landed envelope rows with their day and batch folder values.
+LANDED = T.StructType(ENVELOPE.fields + [T.StructField("day", T.DateType()), T.StructField("batch", T.LongType())])
+
 
 def _stream(spark: SparkSession, path: str, settings: Settings):
     def factory() -> DataFrame:
@@ -141,7 +144,7 @@ def land_by_day(spark: SparkSession, stream: DataFrame, root: str, checkpoint: s
     def write(df: DataFrame, batch_id: int) -> None:
         rows = records.dedup_positions(df).withColumn("day", utc_date(F.col("timestamp")))
         if paths.exists(spark, root):
-            stored = spark.read.schema(ENVELOPE.add("day", "date").add("batch", "long")).option("basePath", root).parquet(root)
+            stored = spark.read.schema(LANDED).option("basePath", root).parquet(root)
             stored = stored.where(F.col("batch") != batch_id).select("topic", "partition", "offset", "day")
             rows = rows.join(stored, ["topic", "partition", "offset", "day"], "left_anti")
         (rows.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
@@ -156,7 +159,7 @@ def land_messages_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = paths.new_run_dir(spark, "landing")
     root = paths.join(run, "landed")
     land_by_day(spark, sources.stream_messages(spark, table_path(tables_dir, "user_messages")), root, paths.join(run, "checkpoint"))
-    back = spark.read.schema(ENVELOPE.add("day", "date").add("batch", "long")).option("basePath", root).parquet(root)
+    back = spark.read.schema(LANDED).option("basePath", root).parquet(root)
     return back.select(*ENVELOPE.names, "day")
 
 
