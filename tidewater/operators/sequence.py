@@ -14,12 +14,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-def max_before(df: DataFrame, groups: Sequence[str], order: str, value: str, bucket: Column, out: str) -> DataFrame:
-    """Add ``out`` = the greatest ``value`` among rows of the same group with a
-    smaller ``order`` (NULL for the first row). ``order`` must be unique
-    within a group and ``bucket`` must rise with it."""
+def max_before(df: DataFrame, groups: Sequence[str], order: str, value: str, bucket: Column, out: str,
+               inclusive: bool = False) -> DataFrame:
+    """Add ``out`` = the greatest ``value`` among rows of the same group that
+    come earlier by ``order`` (NULL for the first row); with ``inclusive``
+    the row itself counts too. ``bucket`` must not fall as ``order`` rises.
+
+    With a struct ``value`` that starts with the ordering fields, the result
+    is the previous row itself, which gives a skew-safe ``lag``.
+    """
     b = df.withColumn("_b", bucket)
-    inner = Window.partitionBy(*groups, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    inner = Window.partitionBy(*groups, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     b = b.withColumn("_in", F.max(value).over(inner))
     per = b.groupBy(*groups, "_b").agg(F.max(value).alias("_bmax"))
     across = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

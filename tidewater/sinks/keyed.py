@@ -64,3 +64,9 @@ def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame:
         raise FileNotFoundError(f"no finished version under {root}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(paths.join(root, versions[-1]))
+
+
+def latest_version_path(spark: SparkSession, root: str) -> str | None:
+    versions = [d for d in paths.list_dirs(spark, root)
+                if d.startswith("version=") and paths.exists(spark, paths.join(root, d, "_SUCCESS"))]
+    return paths.join(root, versions[-1]) if versions else None
