@@ -171,3 +171,42 @@ def publish_and_summarize(spark: SparkSession, tables_dir: str) -> DataFrame:
             paths.join(run, "rejects"))
     out = run_single(spark, topic_dir, "cassandra_aggregated", loc=Locations(run))
     return summary.by_size(out)
+
+
+def watermarked_dedup(stream: DataFrame, delay: str = "10 minutes") -> DataFrame:
+    """Drop messages repeating the key and value of one seen within the
+    watermark on the message timestamp. State for a (key, value) is dropped
+    once the watermark passes it, so the state stays bounded; rows older
+    than the watermark are dropped as late."""
+    return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["key", "value"])
+
+
+def watermarked_hourly(stream: DataFrame, delay: str = "10 minutes") -> DataFrame:
+    """Per-country hourly counts, each emitted once its hour is closed by the
+    watermark; rows arriving after that are dropped."""
+    parsed = records.parse(stream, keep=["timestamp"], paths=["location.country"])
+    g = parsed.withWatermark("timestamp", delay).groupBy(
+        F.window("timestamp", "1 hour").alias("w"), F.col("location.country").alias("country")).agg(
+        F.count(F.lit(1)).alias("user_count"))
+    return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "country", "user_count")
+
+
+def _append_run(spark: SparkSession, result: DataFrame, name: str) -> DataFrame:
+    run = paths.new_run_dir(spark, name)
+    out, ck = paths.join(run, "out"), paths.join(run, "checkpoint")
+    q = (result.writeStream.outputMode("append").format("parquet").option("path", out)
+         .option("checkpointLocation", ck).trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.schema(result.schema).parquet(out)
+
+
+def watermarked_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message stream without repeats seen within a ten-minute watermark."""
+    stream = sources.stream_messages(spark, table_path(tables_dir, "user_messages"))
+    return _append_run(spark, watermarked_dedup(stream), "watermarked-dedup")
+
+
+def watermarked_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly per-country counts emitted as each hour closes (ten-minute watermark)."""
+    stream = sources.stream_messages(spark, table_path(tables_dir, "user_messages"))
+    return _append_run(spark, watermarked_hourly(stream), "watermarked-hourly")
