@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, functions as F, types as T
 
 # Unicode white space per Python's str.isspace, as a regex class; Spark's
 # trim() only removes ASCII spaces.
@@ -17,7 +17,7 @@ def strip_unicode_space(text: Column) -> Column:
     return F.regexp_replace(text, f"^{_WS}+|{_WS}+$", "")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC composition. Spark has no built-in normaliser, so this
     runs as an Arrow-batched pandas UDF over distinct values only."""
