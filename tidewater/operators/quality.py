@@ -39,24 +39,22 @@ def leaf_type_counts(df: DataFrame, schema: T.StructType = PROFILE) -> DataFrame
     """Per declared leaf: values present in the JSON, and those of them the
     typed reader drops because their JSON type does not fit.
 
-    Both readings are made in one pass; the counts are summed in a single
-    aggregate row and then turned into one row per leaf.
+    Both readings are made once per record; each record then contributes
+    one small (leaf, present, mistyped) entry per leaf, summed per leaf with
+    a partial aggregate (at most one row per leaf and task is shuffled).
     """
     text = utf8("value")
-    typed = J.parse(text, schema)
-    raw = J.parse(text, as_text_leaves(schema))
-    cols, aggs = [], []
-    for i, (path, _) in enumerate(leaves(schema)):
-        t_col, r_col = typed, raw
+    both = df.select(J.parse(text, schema).alias("t"), J.parse(text, as_text_leaves(schema)).alias("r"))
+    entries = []
+    for path, _ in leaves(schema):
+        t_col, r_col = F.col("t"), F.col("r")
         for name in path:
             t_col, r_col = t_col.getField(name), r_col.getField(name)
         present = r_col.isNotNull()
-        cols += [present.alias(f"p{i}"), (present & t_col.isNull()).alias(f"m{i}")]
-        aggs += [F.count_if(F.col(f"p{i}")).alias(f"p{i}"), F.count_if(F.col(f"m{i}")).alias(f"m{i}")]
-    totals = df.select(*cols).agg(*aggs)
-    names = [".".join(p) for p, _ in leaves(schema)]
-    stack = ", ".join(f"'{n}', p{i}, m{i}" for i, n in enumerate(names))
-    return totals.selectExpr(f"stack({len(names)}, {stack}) AS (leaf, present, mistyped)")
+        entries.append(F.struct(F.lit(".".join(path)).alias("leaf"), present.cast("int").alias("p"),
+                                (present & t_col.isNull()).cast("int").alias("m")))
+    exploded = both.select(F.inline(F.array(*entries)))
+    return exploded.groupBy("leaf").agg(F.sum("p").cast("bigint").alias("present"), F.sum("m").cast("bigint").alias("mistyped"))
 
 
 def _walk(obj: dict, prefix: str, declared: set[str], leaf_paths: set[str], out: set[str]) -> None:

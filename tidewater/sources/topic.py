@@ -9,9 +9,21 @@ from tidewater.schemas import ENVELOPE
 from tidewater.settings import Settings
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer tasks than there
+    are cores (a table landed as one large row group). JSON parsing is the
+    costly step and runs in the scan's tasks; a scan that already has enough
+    splits, as any large table does, is left as it is."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """The landed message log at ``path`` (Parquet in the envelope layout)."""
-    return spark.read.schema(ENVELOPE).parquet(path)
+    return spread(spark.read.schema(ENVELOPE).parquet(path))
 
 
 def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
