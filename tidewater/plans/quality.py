@@ -99,3 +99,15 @@ def message_size_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame
         F.avg(size).cast("double").alias("avg_value_bytes"),
         F.count_distinct("key").alias("distinct_keys"),
     )
+
+
+# DuckDB statement of the per-partition volume report; it checks the Spark job.
+MESSAGE_SIZE_BY_PARTITION_SQL = """
+SELECT topic, "partition", count(*)::BIGINT AS messages,
+       count(*) FILTER (WHERE value IS NULL)::BIGINT AS null_values,
+       coalesce(sum(octet_length(value)), 0)::BIGINT AS total_value_bytes,
+       max(octet_length(value))::BIGINT AS max_value_bytes,
+       avg(octet_length(value))::DOUBLE AS avg_value_bytes,
+       count(DISTINCT key)::BIGINT AS distinct_keys
+FROM user_messages GROUP BY topic, "partition"
+"""

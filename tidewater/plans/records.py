@@ -56,3 +56,10 @@ def dedup_landed_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedup_retried_sends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop producer resends, keeping the first send of each payload."""
     return drop_retried_sends(messages(spark, tables_dir))
+
+
+# DuckDB statement of retried-send removal; it checks the Spark job.
+DEDUP_RETRIED_SENDS_SQL = """
+SELECT topic, "partition", min("offset") AS "offset", "timestamp", key, value
+FROM user_messages GROUP BY topic, "partition", key, value, "timestamp"
+"""

@@ -110,3 +110,20 @@ def anomalous_ingest_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     z = full.withColumn("_mean", F.avg("messages").over(stats)).withColumn("_sd", F.stddev_pop("messages").over(stats))
     z = z.withColumn("z", ((F.col("messages") - F.col("_mean")) / F.col("_sd")).cast("double"))
     return z.where((F.col("_sd") > 0) & (F.abs("z") > 3)).select("hour", F.col("messages").cast("bigint"), "z")
+
+
+# DuckDB statements of the first-seen counts and the offset gaps; they
+# check the Spark jobs.
+NEW_KEYS_PER_DAY_SQL = """
+SELECT CAST(timezone('UTC', first_seen) AS DATE) AS day, count(*)::BIGINT AS new_keys
+FROM (SELECT key, min("timestamp") AS first_seen FROM user_messages WHERE key IS NOT NULL GROUP BY key)
+GROUP BY 1
+"""
+
+PARTITION_OFFSET_GAPS_SQL = """
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM (SELECT topic, "partition", "offset",
+             lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev
+      FROM (SELECT DISTINCT topic, "partition", "offset" FROM user_messages))
+WHERE prev IS NOT NULL AND "offset" - prev > 1
+"""
