@@ -130,3 +130,13 @@ def test_committed_offsets_filter(spark):
     want = {tuple(r) for r in summary.group_summary(parsed).collect()}
     assert got == want
     assert paths.exists(spark, d)
+
+
+def test_windowed_streams_equal_batch(spark):
+    from tidewater.plans import timeline
+
+    d = os.path.join(data_root(), "sf0.001")
+    assert {tuple(r) for r in streams.hourly_country_counts(spark, d).collect()} == {
+        tuple(r) for r in timeline.hourly_country_counts(spark, d).collect()}
+    assert {tuple(r) for r in streams.sliding_country_counts(spark, d).collect()} == {
+        tuple(r) for r in timeline.sliding_country_counts(spark, d).collect()}

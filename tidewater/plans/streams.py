@@ -210,3 +210,39 @@ def watermarked_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     """Hourly per-country counts emitted as each hour closes (ten-minute watermark)."""
     stream = sources.stream_messages(spark, table_path(tables_dir, "user_messages"))
     return _append_run(spark, watermarked_hourly(stream), "watermarked-hourly")
+
+
+def _complete_run(spark: SparkSession, result: DataFrame, name: str) -> DataFrame:
+    """Run a complete-mode aggregate to the end of the input, keeping its
+    result as a snapshot table, and return the last snapshot."""
+    from tidewater.sinks import snapshot
+
+    run = paths.new_run_dir(spark, name)
+    root = paths.join(run, "snapshot")
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        snapshot.write(spark, df, root, batch_id)
+
+    q = (result.writeStream.outputMode("complete").option("checkpointLocation", paths.join(run, "checkpoint"))
+         .foreachBatch(write).trigger(availableNow=True).start())
+    q.awaitTermination()
+    return snapshot.read(spark, root)
+
+
+def hourly_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-country count and mean age in tumbling UTC hours, kept by a stream
+    with no lateness limit (late rows still count in their own hour)."""
+    from tidewater.plans.timeline import hourly_counts
+
+    stream = sources.stream_messages(spark, table_path(tables_dir, "user_messages"))
+    parsed = records.parse(stream, keep=["timestamp"], paths=["location.country", "dob.age"])
+    return _complete_run(spark, hourly_counts(parsed), "hourly-counts")
+
+
+def sliding_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-country counts in one-hour windows sliding every 15 minutes, kept by a stream."""
+    from tidewater.plans.timeline import sliding_counts
+
+    stream = sources.stream_messages(spark, table_path(tables_dir, "user_messages"))
+    parsed = records.parse(stream, keep=["timestamp"], paths=["location.country"])
+    return _complete_run(spark, sliding_counts(parsed), "sliding-counts")
