@@ -140,3 +140,11 @@ def test_windowed_streams_equal_batch(spark):
         tuple(r) for r in timeline.hourly_country_counts(spark, d).collect()}
     assert {tuple(r) for r in streams.sliding_country_counts(spark, d).collect()} == {
         tuple(r) for r in timeline.sliding_country_counts(spark, d).collect()}
+
+
+def test_session_stream_equals_bucketed_batch(spark):
+    from tidewater.plans import keys
+
+    d = os.path.join(data_root(), "sf0.001")
+    assert {tuple(r) for r in streams.key_sessions(spark, d).collect()} == {
+        tuple(r) for r in keys.key_sessions(spark, d).collect()}

@@ -246,3 +246,27 @@ def sliding_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = sources.stream_messages(spark, table_path(tables_dir, "user_messages"))
     parsed = records.parse(stream, keep=["timestamp"], paths=["location.country"])
     return _complete_run(spark, sliding_counts(parsed), "sliding-counts")
+
+
+# A session closes after more than 30 minutes of silence: one microsecond
+# more than 30 minutes keeps a row exactly 30 minutes later in the session.
+SESSION_GAP = "1800000001 microseconds"
+
+
+def key_sessions_stream(stream: DataFrame) -> DataFrame:
+    """Sessions per key with Spark's session windows, kept in complete mode
+    (no watermark, so late rows still join their sessions). Sessions are
+    pre-merged inside each task before the shuffle."""
+    rows = stream.where(F.col("key").isNotNull())
+    g = rows.groupBy("key", F.session_window("timestamp", SESSION_GAP).alias("s")).agg(
+        F.count(F.lit(1)).alias("messages"), F.max("timestamp").alias("_last"))
+    return g.select("key", F.col("s.start").alias("session_start"),
+                    F.timestamp_micros(F.unix_micros("_last") + F.lit(1_800_000_000)).alias("session_end"), "messages")
+
+
+def key_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each key's sessions, kept by a stream as a snapshot table."""
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
+    stream = sources.stream_messages(spark, table_path(tables_dir, "user_messages"))
+    out = _complete_run(spark, key_sessions_stream(stream), "key-sessions")
+    return out.select(records.utf8("key").alias("key_text"), "session_start", "session_end", "messages")
