@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
+from tidewater import paths
 from tidewater.functions import json as J
 from tidewater.functions.text import strip_unicode_space
 from tidewater.operators.records import utf8
@@ -50,22 +51,31 @@ def components(spark, rows: DataFrame, max_rounds: int = 100) -> DataFrame:
     smallest label of its attributes. Rows are reduced to distinct edges
     first, so a profile sent a million times is one edge; groupBy on the
     attributes aggregates partially, so a popular address does not land in
-    one task. Each round's labels are checkpointed to cut the lineage.
+    one task. The edges and each round's labels are written to a folder
+    under the shared root and read back, which cuts the lineage and lets a
+    lost executor cost one round, not the whole job.
     """
+    run = paths.new_run_dir(spark, "components")
+
+    def materialise(df: DataFrame, name: str) -> DataFrame:
+        target = paths.join(run, name)
+        df.write.mode("overwrite").parquet(target)
+        return spark.read.parquet(target)
+
     r = rows.where(F.col("uuid").isNotNull())
     nodes = r.select("uuid").distinct()
     email = norm_email(F.col("email"))
     e_edges = r.where(email.isNotNull() & (email != "")).select("uuid", F.concat(F.lit("e:"), email).alias("attr"))
     u_edges = r.where(F.col("username").isNotNull() & (F.col("username") != "")).select(
         "uuid", F.concat(F.lit("u:"), F.col("username")).alias("attr"))
-    edges = e_edges.unionByName(u_edges).distinct().checkpoint()
-    labels = nodes.select("uuid", F.col("uuid").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    edges = materialise(e_edges.unionByName(u_edges).distinct(), "edges")
+    labels = materialise(nodes.select("uuid", F.col("uuid").alias("label")), "labels-0")
+    for i in range(1, max_rounds + 1):
         attr_min = edges.join(labels, "uuid").groupBy("attr").agg(F.min("label").alias("alabel"))
         pulled = edges.join(attr_min, "attr").groupBy("uuid").agg(F.min("alabel").alias("plabel"))
         nxt = labels.join(pulled, "uuid", "left").select(
             "uuid", F.least("label", F.coalesce("plabel", "label")).alias("label"), (F.col("plabel") < F.col("label")).alias("moved"))
-        nxt = nxt.checkpoint()
+        nxt = materialise(nxt, f"labels-{i}")
         moved = nxt.where(F.col("moved")).limit(1).count()
         labels = nxt.select("uuid", "label")
         if moved == 0:

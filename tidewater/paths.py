@@ -48,7 +48,8 @@ def join(*parts: str) -> str:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``, or
+    a folder in the SQL warehouse when that is not set).
 
     Checkpoints and file-backed tables live under it, so any executor, and a
     restarted driver, can reach them.
@@ -57,7 +58,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        # The warehouse folder is the other location every cluster shares.
+        root = join(spark.conf.get("spark.sql.warehouse.dir"), "_tidewater_checkpoints")
     return root
 
 
