@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 from tidewater import paths
 from tidewater.functions import json as J
 from tidewater.functions.text import strip_unicode_space
+from tidewater.operators.components import connected_components
 from tidewater.operators.records import utf8
 
 IDENTITY_FIELDS = T.StructType(
@@ -42,45 +43,24 @@ def email_conflicts(rows: DataFrame) -> DataFrame:
     return g.where(F.col("uuids") >= 2)
 
 
-def components(spark, rows: DataFrame, max_rounds: int = 100) -> DataFrame:
+def components(rows: DataFrame) -> DataFrame:
     """Connected components of uuids linked by a shared normalised e-mail or
     an identical username: (uuid, component, size).
 
-    Label propagation on the uuid-attribute graph: every round each
-    attribute takes the smallest label of its uuids, then each uuid the
-    smallest label of its attributes. Rows are reduced to distinct edges
-    first, so a profile sent a million times is one edge; groupBy on the
-    attributes aggregates partially, so a popular address does not land in
-    one task. The edges and each round's labels are written to a folder
-    under the shared root and read back, which cuts the lineage and lets a
-    lost executor cost one round, not the whole job.
+    Each address and username is a node of its own, so an address that many
+    uuids share is a star, not all its pairs. Rows are reduced to distinct
+    edges first: a profile sent a million times is one edge.
     """
-    run = paths.new_run_dir(spark, "components")
-
-    def materialise(df: DataFrame, name: str) -> DataFrame:
-        target = paths.join(run, name)
-        df.write.mode("overwrite").parquet(target)
-        return spark.read.parquet(target)
-
     r = rows.where(F.col("uuid").isNotNull())
-    nodes = r.select("uuid").distinct()
     email = norm_email(F.col("email"))
-    e_edges = r.where(email.isNotNull() & (email != "")).select("uuid", F.concat(F.lit("e:"), email).alias("attr"))
-    u_edges = r.where(F.col("username").isNotNull() & (F.col("username") != "")).select(
-        "uuid", F.concat(F.lit("u:"), F.col("username")).alias("attr"))
-    edges = materialise(e_edges.unionByName(u_edges).distinct(), "edges")
-    labels = materialise(nodes.select("uuid", F.col("uuid").alias("label")), "labels-0")
-    for i in range(1, max_rounds + 1):
-        attr_min = edges.join(labels, "uuid").groupBy("attr").agg(F.min("label").alias("alabel"))
-        pulled = edges.join(attr_min, "attr").groupBy("uuid").agg(F.min("alabel").alias("plabel"))
-        nxt = labels.join(pulled, "uuid", "left").select(
-            "uuid", F.least("label", F.coalesce("plabel", "label")).alias("label"), (F.col("plabel") < F.col("label")).alias("moved"))
-        nxt = materialise(nxt, f"labels-{i}")
-        moved = nxt.where(F.col("moved")).limit(1).count()
-        labels = nxt.select("uuid", "label")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("uuid", F.col("label").alias("component"), "size")
+    attrs = r.select("uuid", F.explode(F.array(
+        F.when(email != "", F.concat(F.lit("e:"), email)),
+        F.when(F.col("username") != "", F.concat(F.lit("u:"), F.col("username"))))).alias("attr"))
+    run = paths.new_run_dir(rows.sparkSession, "identities")
+    edges = paths.materialise(attrs.distinct(), run, "edges")
+    found = connected_components(edges.where(F.col("attr").isNotNull()).select(F.concat(F.lit("id:"), "uuid").alias("a"), F.col("attr").alias("b")))
+    nodes = edges.select("uuid", F.concat(F.lit("id:"), "uuid").alias("node")).distinct()
+    labels = nodes.join(found, "node", "left").select("uuid", F.coalesce("component", "node").alias("label"))
+    # A component's smallest node may be an address; it is named by its smallest uuid.
+    named = labels.groupBy("label").agg(F.min("uuid").alias("component"), F.count(F.lit(1)).alias("size"))
+    return labels.join(named, "label").select("uuid", "component", "size")

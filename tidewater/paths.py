@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -38,28 +38,20 @@ def remove(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
-
-
 def join(*parts: str) -> str:
     return "/".join([parts[0].rstrip("/")] + [x.strip("/") for x in parts[1:]])
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``, or
-    a folder in the SQL warehouse when that is not set).
+    """The cluster's shared checkpoint folder, ``spark.checkpoint.dir``.
 
     Checkpoints and file-backed tables live under it, so any executor, and a
-    restarted driver, can reach them.
+    restarted driver, can reach them. There is no default: a local folder
+    would lose data on a cluster.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        # The warehouse folder is the other location every cluster shares.
-        root = join(spark.conf.get("spark.sql.warehouse.dir"), "_tidewater_checkpoints")
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root
 
 
@@ -68,6 +60,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return join(shared_root(spark), "tidewater", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def materialise(df: DataFrame, run: str, name: str) -> DataFrame:
+    """Write ``df`` as a table in the run's folder and read it back. This cuts
+    the lineage, and the files outlive any executor."""
+    target = join(run, name)
+    df.write.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch: a folder as is, a single file as a glob
     naming just that file (file streams need a folder or a pattern)."""

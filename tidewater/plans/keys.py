@@ -21,7 +21,7 @@ def identity_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile uuids grouped into identities linked by e-mail or username."""
     rows = identity.identity_rows(messages(spark, tables_dir))
-    return identity.components(spark, rows)
+    return identity.components(rows)
 
 
 def _object_rows(df: DataFrame) -> DataFrame:
