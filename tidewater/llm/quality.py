@@ -18,11 +18,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tidewater import paths
 
-#: Characters counted by the statistics, by class.
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-DIGITS = "0123456789"
-SYMBOLS = "!#$%&*+/<=>@\\^_`{|}~"
-STOPS = ".,;:?"
+#: Classes of characters whose share of the text is a statistic.
+SHARES = {"capitals": "[A-Z]+", "digits": "[0-9]+", "symbols": r"[!#$%&*+/<=>@\\^_`{|}~]+", "stops": "[.,;:?]+"}
 
 STATISTICS = ("chars", "words", "word_length", "distinct_words", "capitals", "digits", "symbols", "stops", "line_length")
 
@@ -59,17 +56,18 @@ def _stat(name: str) -> str:
 def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with one double column per entry of STATISTICS, taken over the
     whole text. NULL counts as the empty text, whose statistics are all 0."""
-    t = F.coalesce(F.col(text), F.lit(""))
-    out = docs.withColumn("__words", F.split(F.trim(F.translate(t, "\n\t\r", "   ")), " +"))
-    n, words = F.greatest(F.length(t), F.lit(1)), F.size("__words")
-    share = lambda chars: (F.length(t) - F.length(F.translate(t, chars, ""))) / n
+    t, w = F.coalesce(F.col(text), F.lit("")), F.col("__words")
+    out = docs.withColumn("__words", F.split(F.trim(t), r"\s+"))
+    n = F.greatest(F.length(t), F.lit(1))
+    without = lambda pattern: F.length(t) - F.length(F.regexp_replace(t, pattern, ""))
     made = {
-        "chars": F.length(t), "words": F.when(F.length(t) > 0, words).otherwise(0), "word_length": F.length(t) / words,
-        "distinct_words": F.when(F.length(t) > 0, F.size(F.array_distinct("__words")) / words).otherwise(0),
-        "capitals": share(CAPITALS), "digits": share(DIGITS), "symbols": share(SYMBOLS), "stops": share(STOPS),
-        "line_length": F.length(t) / (1 + F.length(t) - F.length(F.translate(t, "\n", ""))),
-    }
-    return out.select("*", *(made[s].cast("double").alias(_stat(s)) for s in STATISTICS)).drop("__words")
+        "chars": F.length(t), "words": F.when(t == "", 0).otherwise(F.size(w)), "word_length": F.length(t) / F.size(w),
+        "distinct_words": F.when(t == "", 0).otherwise(F.size(F.array_distinct(w)) / F.size(w)),
+        "line_length": F.length(t) / (1 + F.length(t) - F.length(F.replace(t, F.lit("\n"), F.lit("")))),
+    } | {name: without(pattern) / n for name, pattern in SHARES.items()}
+    # Behind a generator each is computed once a row, though every rule and filter reads it.
+    once = F.inline(F.array(F.struct(*(made[s].cast("double").alias(_stat(s)) for s in STATISTICS))))
+    return out.select("*", once).drop("__words")
 
 
 def tree_rules(debug_string: str, names: tuple[str, ...] = STATISTICS) -> list[tuple[Condition, ...]]:
@@ -108,6 +106,8 @@ def fit(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str =
     chosen = paths.materialise(chosen, run, "labels")
     known = docs.select(F.col(key).alias("__key"), F.col(text).alias("__text")).join(F.broadcast(chosen), "__key")
     rows = paths.materialise(with_statistics(known, "__text").select("__label", *map(_stat, STATISTICS)), run, "rows")
+    # The sample is bounded and small: one partition spares each of many short passes its shuffle.
+    rows = rows.coalesce(1)
     n, ones = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("__label"), F.lit(0.0))).first()
     if ones in (0, n):
         return RuleModel(math.log((ones + 1) / (n - ones + 1)))

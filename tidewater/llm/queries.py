@@ -7,7 +7,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidewater.llm import decontamination, packing, quality, repeats, simhash
+from tidewater import paths
+from tidewater.llm import decontamination, html, packing, quality, repeats, sharding, simhash, urls, vectors, warc
 from tidewater.plans.tables import table_path
 
 
@@ -60,3 +61,40 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces and their places in sequences of 4,096 tokens."""
     return packing.pack(packing.pieces(table(spark, tables_dir, "documents"), tokenizer_json()))
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """page_id, url, the article of every page, and its length in code points."""
+    found = table(spark, tables_dir, "pages").select("page_id", "url", html.main_text_column("html").alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def vector_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """vec_id, n_links, component_id and kept for every embedding, at a cosine of 0.95 or more."""
+    return vectors.near_duplicates(table(spark, tables_dir, "embeddings"), least=0.95)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document in 24 shards, and its shard if there were one more."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select("doc_id", (F.octet_length("text") + F.lit(8)).cast("long").alias("size"), F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+                       F.lit("key").alias("law"), sharding.shard("doc_id", sharding.tree(24)).alias("shard"))
+    placed = sharding.number_rows(rows, "shard")
+    return placed.withColumn("grown_shard", sharding.shard("doc_id", sharding.tree(25)))
+
+
+#: Hosts and paths that are let in or kept out.
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """page_id, host, path, the rule that decides and its verdict for every page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urls.judge(table(spark, tables_dir, "pages").select("page_id", "url"), rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes every page to web archives and returns what is read back from them."""
+    folder = paths.new_run_dir(spark, "warc")
+    warc.write(table(spark, tables_dir, "pages"), folder)
+    return warc.read(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
