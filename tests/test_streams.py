@@ -65,12 +65,12 @@ def test_micro_batches_with_restart(spark):
 def test_snapshot_readers_see_only_finished_snapshots(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="snap-"), "t")
     df1 = spark.createDataFrame([("a", 1)], "k string, n int")
-    snapshot.write(spark, df1, root, 0)
+    snapshot.write(spark, df1, root)
     # A later snapshot that has not finished yet.
     os.makedirs(os.path.join(root, "snapshot=00000000000000000001"))
     assert snapshot.read(spark, root).collect() == [("a", 1)]
-    snapshot.write(spark, spark.createDataFrame([("b", 2)], "k string, n int"), root, 0)
-    assert snapshot.read(spark, root).collect() == [("a", 1)]  # a finished batch is not rewritten
+    snapshot.write(spark, spark.createDataFrame([("b", 2)], "k string, n int"), root)
+    assert snapshot.read(spark, root).collect() == [("b", 2)]  # also after a checkpoint was reset
 
 
 def test_stream_summary_equals_batch(spark):

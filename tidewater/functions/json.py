@@ -6,61 +6,34 @@ from pyspark.sql import Column, functions as F, types as T
 
 from tidewater.schemas import JSON_OPTIONS, PROFILE
 
-_OBJECT_PROBE = T.MapType(T.StringType(), T.StringType())
-_ANY_PROBE = T.StructType([T.StructField("v", T.StringType())])
+_OBJECT = T.MapType(T.StringType(), T.StringType())
 
 
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is a JSON object, False otherwise (never NULL).
-
-    It uses the same reader and options as profile parsing, so "is an object"
-    here means exactly "parses to a profile record".
-    """
-    return F.coalesce(F.from_json(text, _OBJECT_PROBE, JSON_OPTIONS).isNotNull(), F.lit(False))
-
-
-def is_valid_json(text: Column) -> Column:
-    """True when ``text`` holds one JSON value of any kind.
-
-    The text is wrapped as the member of an object; a wrapped value that is
-    not itself valid JSON, or that smuggles in further members, does not
-    give back exactly one member.
-    """
-    wrapped = F.concat(F.lit('{"v":'), text, F.lit("}"))
-    probe = F.from_json(wrapped, _OBJECT_PROBE, JSON_OPTIONS)
-    return F.coalesce((F.size(probe) == 1) & probe.getItem("v").isNotNull() | _is_json_null(text), F.lit(False))
+def _only(text: Column, kind: T.DataType) -> Column:
+    """An array that starts with the value of ``text`` if it holds exactly one, else
+    NULL. The text is read as the first of two elements, so that a truncated value, a
+    second one or trailing text, even a bracket, gives another number of elements."""
+    found = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(kind), JSON_OPTIONS)
+    return F.when(F.size(found) == 2, found)
 
 
-def _is_json_null(text: Column) -> Column:
-    return F.trim(text) == F.lit("null")
+def is_json_object(text: Column) -> Column:
+    """True when ``text`` is one JSON object, False otherwise (never NULL)."""
+    return F.coalesce(F.element_at(_only(text, _OBJECT), 1).isNotNull(), F.lit(False))
 
 
-CORRUPT = "_corrupt_record"
+def is_valid_json(text: Column) -> Column:
+    """True when ``text`` holds one JSON value of any kind, False otherwise."""
+    return _only(text, T.StringType()).isNotNull()
 
 
 def parse(text: Column, schema: T.StructType = PROFILE) -> Column:
     """Parse JSON ``text`` by ``schema`` into a struct.
 
     A mistyped leaf becomes NULL and the rest of the record survives. Text
-    that is not a JSON object (invalid, truncated, an array, ...) gives a NULL
-    struct: the reader would otherwise keep the fields it read before the
-    fault. The extra object test runs only on rows the reader flagged, so
-    clean records are parsed once. The struct carries one extra member,
-    ``_corrupt_record``; callers select the declared fields.
-    """
-    probe_schema = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    parsed = F.from_json(text, probe_schema, {**JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT})
-    clean = parsed.getField(CORRUPT).isNull() & text.isNotNull()
-    return F.when(clean | is_json_object(text), parsed)
-
-
-def results_array(body: Column) -> Column:
-    """The ``results`` member of a response body as JSON texts of elements.
-
-    NULL unless the body is a JSON object whose ``results`` is an array.
+    that is not exactly one JSON object gives a NULL struct.
     """
-    probe = T.StructType([T.StructField("results", T.ArrayType(T.StringType()))])
-    return F.from_json(body, probe, JSON_OPTIONS).getField("results")
+    return F.element_at(_only(text, schema), 1)
 
 
 def member_text(text: Column, *path: str) -> Column:

@@ -1,43 +1,13 @@
-"""Bounded-memory estimates: distinct counts, quantiles and heavy hitters."""
+"""Keys that hold a large share of all rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from pyspark.sql import DataFrame, functions as F
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
 
-
-def heavy_hitters(keys: DataFrame, share: float = 0.01, slack: float = 0.001, per_task: int | None = None) -> DataFrame:
-    """Keys holding at least ``share`` of all rows, with counts within
-    ``slack`` of the total.
-
-    Every task counts its own keys and keeps only its ``per_task`` largest
-    counts (a Misra-Gries style summary): a dropped count is at most
-    1/(per_task+1) of that task's rows, so the summed estimate of any key
-    falls short by at most total/(per_task+1). Only those summaries are
-    shuffled, never one row per distinct key.
-    """
-    k = per_task or int(1 / slack)
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        n = 0
-        for pdf in batches:
-            n += len(pdf)
-            vc = pdf["key"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None:
-            return
-        top = counts.nlargest(k)
-        yield pd.DataFrame({"key": top.index.to_list() + [None], "est": top.astype("int64").to_list() + [0],
-                            "rows": [0] * len(top) + [n]})
-
-    summaries = keys.select("key").mapInPandas(summarise, "key binary, est long, rows long")
-    merged = summaries.groupBy("key").agg(F.sum("est").alias("est"), F.sum("rows").alias("rows"))
-    # The merged summaries hold at most per_task rows per task, so one
-    # window over all of them to get the total is cheap.
-    with_n = merged.withColumn("n", F.sum("rows").over(Window.partitionBy()))
-    # Report keys whose estimate reaches share - slack: every key at or above
-    # ``share`` qualifies, and no key below share - 2*slack can.
-    return with_n.where(F.col("key").isNotNull() & (F.col("est") >= (share - slack) * F.col("n"))).select("key", "est")
+def heavy_hitters(keys: DataFrame, share: float = 0.01) -> DataFrame:
+    """(key, est): the keys holding at least ``share`` of all rows, with their
+    exact counts. Tasks count their own rows first, so a hot key is one row of
+    each task in the shuffle."""
+    total = keys.count()
+    return keys.groupBy("key").agg(F.count(F.lit(1)).alias("est")).where(F.col("est") >= share * total)

@@ -39,22 +39,19 @@ def leaf_type_counts(df: DataFrame, schema: T.StructType = PROFILE) -> DataFrame
     """Per declared leaf: values present in the JSON, and those of them the
     typed reader drops because their JSON type does not fit.
 
-    Both readings are made once per record; each record then contributes
-    one small (leaf, present, mistyped) entry per leaf, summed per leaf with
-    a partial aggregate (at most one row per leaf and task is shuffled).
+    Every leaf is listed, at zero if no record holds it: the counts are one
+    aggregate over all records, turned into a row per leaf.
     """
     text = utf8("value")
     both = df.select(J.parse(text, schema).alias("t"), J.parse(text, as_text_leaves(schema)).alias("r"))
-    entries = []
+    counts = []
     for path, _ in leaves(schema):
-        t_col, r_col = F.col("t"), F.col("r")
+        typed, raw = F.col("t"), F.col("r")
         for name in path:
-            t_col, r_col = t_col.getField(name), r_col.getField(name)
-        present = r_col.isNotNull()
-        entries.append(F.struct(F.lit(".".join(path)).alias("leaf"), present.cast("int").alias("p"),
-                                (present & t_col.isNull()).cast("int").alias("m")))
-    exploded = both.select(F.inline(F.array(*entries)))
-    return exploded.groupBy("leaf").agg(F.sum("p").cast("bigint").alias("present"), F.sum("m").cast("bigint").alias("mistyped"))
+            typed, raw = typed.getField(name), raw.getField(name)
+        counts.append(F.struct(F.lit(".".join(path)).alias("leaf"), F.count_if(raw.isNotNull()).alias("present"),
+                               F.count_if(raw.isNotNull() & typed.isNull()).alias("mistyped")))
+    return both.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
 def _walk(obj: dict, prefix: str, declared: set[str], leaf_paths: set[str], out: set[str]) -> None:

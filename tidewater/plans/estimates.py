@@ -33,7 +33,7 @@ def approx_age_quantiles_by_country(spark: SparkSession, tables_dir: str) -> Dat
 def approx_top_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Message keys holding at least 1% of the keyed messages."""
     keys = messages(spark, tables_dir).where(F.col("key").isNotNull())
-    hh = approx.heavy_hitters(keys, share=0.01, slack=0.001)
+    hh = approx.heavy_hitters(keys, share=0.01)
     return hh.select(records.utf8("key").alias("key_text"), F.col("est").alias("est_rows"))
 
 

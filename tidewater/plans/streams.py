@@ -108,7 +108,7 @@ def stream_from_committed_offsets(spark: SparkSession, tables_dir: str, sink: st
     from tidewater.sinks import snapshot
 
     def write(df: DataFrame, batch_id: int) -> None:
-        snapshot.write(spark, df, root, batch_id)
+        snapshot.write(spark, df, root)
 
     q = (summary_of(stream).writeStream.outputMode("complete").option("checkpointLocation", paths.join(loc.root, "checkpoint"))
          .foreachBatch(write).trigger(availableNow=True).start())
@@ -221,7 +221,7 @@ def _complete_run(spark: SparkSession, result: DataFrame, name: str) -> DataFram
     root = paths.join(run, "snapshot")
 
     def write(df: DataFrame, batch_id: int) -> None:
-        snapshot.write(spark, df, root, batch_id)
+        snapshot.write(spark, df, root)
 
     q = (result.writeStream.outputMode("complete").option("checkpointLocation", paths.join(run, "checkpoint"))
          .foreachBatch(write).trigger(availableNow=True).start())
@@ -248,9 +248,9 @@ def sliding_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _complete_run(spark, sliding_counts(parsed), "sliding-counts")
 
 
-# A session closes after more than 30 minutes of silence: one microsecond
-# more than 30 minutes keeps a row exactly 30 minutes later in the session.
-SESSION_GAP = "1800000001 microseconds"
+# A session closes after more than 30 minutes of silence. Spark's gap includes its
+# end, so a row exactly 30 minutes later stays in the session.
+SESSION_GAP = "30 minutes"
 
 
 def key_sessions_stream(stream: DataFrame) -> DataFrame:
@@ -266,7 +266,6 @@ def key_sessions_stream(stream: DataFrame) -> DataFrame:
 
 def key_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each key's sessions, kept by a stream as a snapshot table."""
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     stream = sources.stream_messages(spark, table_path(tables_dir, "user_messages"))
     out = _complete_run(spark, key_sessions_stream(stream), "key-sessions")
     return out.select(records.utf8("key").alias("key_text"), "session_start", "session_end", "messages")

@@ -80,8 +80,9 @@ def partition_progress_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     msgs = messages(spark, tables_dir).where(F.col("topic") == "users").select("partition", "offset").distinct()
     parts = msgs.groupBy("partition").agg(F.max("offset").alias("_last"))
-    prog = progress(spark, tables_dir).where(F.col("topic") == "users").select("sink", "partition", "next_offset").distinct()
-    sinks = prog.select("sink", F.lit("users").alias("topic")).distinct()
+    every = progress(spark, tables_dir)
+    prog = every.where(F.col("topic") == "users").select("sink", "partition", "next_offset").distinct()
+    sinks = every.select("sink", F.lit("users").alias("topic")).distinct()
     grid = sinks.join(parts.select("partition", F.lit("users").alias("topic")), "topic").drop("topic")
     grid = grid.join(prog, ["sink", "partition"], "left")
     start = (

@@ -1,9 +1,11 @@
 """A table replaced as a whole after every micro-batch.
 
-Each snapshot is written to its own folder named by the batch id; Spark's
-commit marker (``_SUCCESS``) makes it visible. Readers take the newest
-finished snapshot, so they never see the table empty or half-written, and a
-replayed batch whose snapshot already finished is skipped.
+Each snapshot is written to its own folder under the next number; Spark's commit
+marker (``_SUCCESS``) makes it visible. Readers take the newest finished snapshot,
+so they never see the table empty or half-written. A replayed batch is written
+again, with the same rows, and so is the first batch after a checkpoint was reset.
+Snapshots are kept until whoever owns the table removes them, since a slow reader
+may still be at an older one.
 """
 
 from __future__ import annotations
@@ -15,8 +17,8 @@ from tidewater import paths
 _PREFIX = "snapshot="
 
 
-def _name(batch_id: int) -> str:
-    return f"{_PREFIX}{batch_id:020d}"
+def _name(number: int) -> str:
+    return f"{_PREFIX}{number:020d}"
 
 
 def finished(spark: SparkSession, root: str) -> list[str]:
@@ -25,22 +27,11 @@ def finished(spark: SparkSession, root: str) -> list[str]:
             if d.startswith(_PREFIX) and paths.exists(spark, paths.join(root, d, "_SUCCESS"))]
 
 
-def write(spark: SparkSession, df: DataFrame, root: str, batch_id: int, keep: int = 3,
-          made: list[str] | None = None) -> None:
-    """Write ``df`` as the snapshot of ``batch_id``.
-
-    ``made`` collects the folders this run wrote; older ones among them are
-    removed, keeping the newest ``keep``. Folders of earlier runs are left
-    alone.
-    """
-    target = paths.join(root, _name(batch_id))
-    if paths.exists(spark, paths.join(target, "_SUCCESS")):
-        return
-    df.write.mode("overwrite").parquet(target)
-    if made is not None:
-        made.append(target)
-        while len(made) > keep:
-            paths.remove(spark, made.pop(0))
+def write(spark: SparkSession, df: DataFrame, root: str) -> None:
+    """Write ``df`` as the newest snapshot."""
+    done = finished(spark, root)
+    number = int(done[-1].removeprefix(_PREFIX)) + 1 if done else 0
+    df.write.mode("overwrite").parquet(paths.join(root, _name(number)))
 
 
 def read(spark: SparkSession, root: str, schema=None) -> DataFrame:
