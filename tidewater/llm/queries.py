@@ -97,4 +97,4 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes every page to web archives and returns what is read back from them."""
     folder = paths.new_run_dir(spark, "warc")
     warc.write(table(spark, tables_dir, "pages"), folder)
-    return warc.read(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return warc.read(spark, folder, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

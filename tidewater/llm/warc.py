@@ -34,6 +34,10 @@ def _store(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", folder) if ":" in folder else f"file://{folder}")
 
 
+def _uri(url: str) -> str:
+    return url if re.fullmatch(r"[!-~]+", url) else quote(url, safe=":/?#[]@!$&'()*+,;=%~")
+
+
 def _record(page: str, url: str | None, payload: bytes, digest: str, first: str | None, date: str) -> bytes:
     name = lambda x: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{x}')}>"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -41,7 +45,7 @@ def _record(page: str, url: str | None, payload: bytes, digest: str, first: str
     sha1 = lambda raw: "sha1:" + base64.b32encode(raw).decode()
     head = {
         "WARC-Type": "response" if first is None else "revisit", "WARC-Record-ID": name(page if first is None else f"{page} {digest} again"), "WARC-Date": date,
-        "WARC-Target-URI": quote(url, safe=":/?#[]@!$&'()*+,;=%~") if url else f"urn:page:{page}", "Content-Type": "application/http; msgtype=response",
+        "WARC-Target-URI": _uri(url) if url else f"urn:page:{page}", "Content-Type": "application/http; msgtype=response",
         "WARC-Payload-Digest": sha1(bytes.fromhex(digest)), "WARC-Block-Digest": sha1(hashlib.sha1(block).digest()), "X-Page-ID": page,
     }
     if first is not None:
@@ -51,7 +55,7 @@ def _record(page: str, url: str | None, payload: bytes, digest: str, first: str
 
 
 def write(pages: DataFrame, folder: str, *, key: str = "page_id", url: str = "url", html: str = "html", revisit_bytes: int = 1000,
-          file_bytes: int = 16 << 20, shard_bytes: int = 64 << 20, date: str = "2026-01-01T00:00:00Z") -> DataFrame:
+          file_bytes: int = 16 << 20, shard_bytes: int = 64 << 20, level: int = 2, date: str = "2026-01-01T00:00:00Z") -> DataFrame:
     """Writes a record per row to ``folder``, new and shared by all executors,
     and returns the manifest.
 
@@ -105,7 +109,7 @@ def write(pages: DataFrame, folder: str, *, key: str = "page_id", url: str = "ur
                     temporary = f"_temporary-{uuid.uuid4().hex}"
                     current = [f"part-{shard:05d}-{part:05d}.warc.gz", 0, 0, hashlib.sha256(), shard]
                     out = store.open_output_stream(f"{root}/{temporary}", compression=None)
-                pack = zlib.compressobj(6, zlib.DEFLATED, 31)
+                pack = zlib.compressobj(level, zlib.DEFLATED, 31)
                 data = pack.compress(_record(page or "", link, payload, digest, refers, date)) + pack.flush()
                 out.write(data)
                 current[1] += 1
@@ -119,10 +123,10 @@ def write(pages: DataFrame, folder: str, *, key: str = "page_id", url: str = "ur
     return paths.materialise(listed, folder, "_manifest")
 
 
-def read(spark: SparkSession, folder: str) -> DataFrame:
+def read(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """page_id, url, record_type, payload_digest (lower-case hex), payload_bytes,
-    refers_to and payload (NULL for revisits) of every record of the files in the
-    manifest. Digests are checked: a damaged file fails the job."""
+    refers_to and payload (NULL for revisits, or without ``payloads``) of every record
+    of the files in the manifest. Digests are checked: a damaged file fails the job."""
     manifest = spark.read.schema(MANIFEST).parquet(paths.join(folder, "_manifest"))
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
     files = files.select(F.element_at(F.split("path", "/"), -1).alias("file"), "content").join(manifest, "file")
@@ -133,10 +137,8 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
                 if hashlib.sha256(content).hexdigest() != sha256:
                     raise ValueError(f"{file} differs from its manifest")
                 out = []
-                while content:
-                    member = zlib.decompressobj(31)
-                    record, content = member.decompress(content), member.unused_data
-                    out.append(_parse(record))
+                for record in _members(content):
+                    out.append(_parse(record, payloads))
                     if len(out) == 500:
                         yield pd.DataFrame(out)
                         out = []
@@ -147,7 +149,22 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
         parse, "page_id long, url string, record_type string, payload_digest string, payload_bytes long, refers_to long, payload binary")
 
 
-def _parse(record: bytes) -> dict:
+def _members(content: bytes, step: int = 1 << 15) -> Iterator[bytes]:
+    """The gzip members of a file. They are fed in small parts, since what a member
+    leaves over is copied."""
+    view, at = memoryview(content), 0
+    while at < len(view):
+        member, parts = zlib.decompressobj(31), []
+        while not member.eof:
+            if at >= len(view):
+                raise ValueError("the last record is cut off")
+            parts.append(member.decompress(view[at:at + step]))
+            at += step
+        at = min(at, len(view)) - len(member.unused_data)
+        yield b"".join(parts)
+
+
+def _parse(record: bytes, payloads: bool = True) -> dict:
     head, _, block = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
@@ -157,4 +174,4 @@ def _parse(record: bytes) -> dict:
         raise ValueError(f"payload of {fields['WARC-Record-ID']} differs from its digest")
     number = lambda name: int(fields[name]) if fields.get(name) else None
     return {"page_id": number("X-Page-ID"), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"], "payload_digest": digest,
-            "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]), "refers_to": number("X-Refers-To-Page-ID"), "payload": payload if response else None}
+            "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]), "refers_to": number("X-Refers-To-Page-ID"), "payload": payload if response and payloads else None}
