@@ -27,22 +27,23 @@ class WordIds:
     """Token ids, as little-endian 32-bit bytes, of the strings between spaces.
 
     It holds for tokenizers that never join text across a space. Most strings of
-    a corpus occur again and again, so their ids are kept; those of about
-    ``limit`` strings at most.
+    a corpus occur again and again, so their ids are kept: those of the first
+    ``limit`` strings, which the frequent ones are among.
     """
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 1_000_000):
+    def __init__(self, tokenizer: Tokenizer, limit: int = 700_000):
         self.tokenizer, self.limit = tokenizer, limit
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
         if new := list(set(words).difference(self.known)):
-            if len(self.known) > self.limit:
-                self.known.clear()
-                new = list(set(words))
             self.learn(new)
-        return b"".join(map(self.known.__getitem__, words))
+        ids = b"".join(map(self.known.__getitem__, words))
+        if len(self.known) > self.limit:
+            for word in new:
+                del self.known[word]
+        return ids
 
     def learn(self, words: list[str]) -> None:
         """Encodes all words at once; a token belongs to the word it starts in."""
