@@ -88,15 +88,31 @@ def from_committed(stream: DataFrame, starts: DataFrame) -> DataFrame:
     return j.where(keep & ~F.coalesce(nxt == LATEST, F.lit(False))).drop("next_offset")
 
 
-def kafka_starting_offsets(starts: DataFrame, topic: str = "users") -> str:
-    """The same start positions as the broker source's startingOffsets JSON.
-
-    The start table has one row per topic partition, so collecting it is
-    bounded by the partition count.
-    """
-    import json
-
-    return json.dumps({topic: {str(r.partition): int(r.next_offset) for r in starts.collect()}})
+def starting_offsets(progress: DataFrame, log: DataFrame, topic: str = "users") -> DataFrame:
+    """(sink, starting_offsets): per configured output the broker source's start
+    positions as JSON. The broker wants every partition named, so those without a
+    committed position start at the earliest."""
+    parts = log.select("topic", "partition").union(progress.select("topic", "partition")).where(
+        (F.col("topic") == topic) & F.col("partition").isNotNull()).select("partition").distinct()
+    sinks = F.explode(F.array(*map(F.lit, OUTPUTS)))
+    known = progress.where(F.col("topic") == topic).groupBy("sink", "partition").agg(F.max("next_offset").alias("next_offset"))
+    rows = parts.select("partition", sinks.alias("sink")).join(known, ["sink", "partition"], "left")
+    position = F.struct(F.col("partition").cast("string"), F.coalesce("next_offset", F.lit(EARLIEST)).cast("bigint"))
+    listed = rows.groupBy("sink").agg(F.map_from_entries(F.array_sort(F.collect_list(position))).alias("positions"))
+    return listed.select("sink", F.to_json(F.create_map(F.lit(topic), "positions")).alias("starting_offsets"))
+
+
+def broker_start_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each output resumes reading the topic from the broker."""
+    return starting_offsets(sources.read_progress(spark, table_path(tables_dir, "stream_progress")),
+                            sources.read_messages(spark, table_path(tables_dir, "user_messages")))
+
+
+def resume_from_broker(spark: SparkSession, settings: Settings, positions: DataFrame) -> dict[str, DataFrame]:
+    """The topic as a stream for each configured output, from its own position.
+    There is a row per output, so collecting them is bounded."""
+    starts = {r.sink: r.starting_offsets for r in positions.collect()}
+    return {o: sources.stream_topic(spark, settings.with_(starting_offsets=starts[o])) for o in settings.outputs}
 
 
 def stream_from_committed_offsets(spark: SparkSession, tables_dir: str, sink: str = "cassandra_aggregated") -> DataFrame:

@@ -22,6 +22,7 @@ class Settings:
     bootstrap_servers: str = "localhost:9092"
     starting_offsets: str = "earliest"
     max_offsets_per_trigger: int | None = None
+    min_partitions: int | None = None  # parallel reads of the topic, at least
     max_files_per_trigger: int | None = None
     # Publishing.
     acks: str = "all"

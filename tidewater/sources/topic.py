@@ -32,6 +32,8 @@ def kafka_options(settings: Settings) -> dict[str, str]:
     }
     if settings.max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(settings.max_offsets_per_trigger)
+    if settings.min_partitions:
+        opts["minPartitions"] = str(settings.min_partitions)
     return opts
 
 
