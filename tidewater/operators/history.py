@@ -28,16 +28,6 @@ def latest_per_key(df: DataFrame) -> DataFrame:
              F.col("_l.city").alias("city"), F.col("_l.dob_age").alias("dob_age"), F.col("_l.email").alias("email"))
 
 
-def merge_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge two latest-per-key tables: counts add up and the newer row wins,
-    never the older one, whatever order the merges happen in."""
-    both = stored.unionByName(incoming)
-    order = F.struct("last_timestamp", "last_offset", "last_partition")
-    rest = [c for c in both.columns if c not in ("key", "messages")]
-    return both.groupBy("key").agg(F.sum("messages").alias("messages"), F.max_by(F.struct(*rest), order).alias("_r")).select(
-        "key", "messages", "_r.*")
-
-
 ADDRESS = ["country", "city", "street_name", "street_number"]
 
 

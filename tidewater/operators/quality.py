@@ -4,13 +4,13 @@ lost in parsing, and what arrives outside the declared schema."""
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from tidewater.functions import json as J
-from tidewater.operators.records import utf8
+from tidewater.operators.records import compute_once, utf8
 from tidewater.schemas import PROFILE, as_text_leaves, leaves, struct_paths
 
 
@@ -29,29 +29,35 @@ def quarantine_reason(value: Column) -> Column:
 def split_quarantine(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(passed, quarantined): JSON objects pass unchanged; the rest carry a
     reason and their text. The reason is computed once per row."""
-    tagged = df.withColumn("reason", quarantine_reason(F.col("value")))
+    tagged = compute_once(df, df.columns, quarantine_reason(F.col("value")).alias("reason"))
     passed = tagged.where(F.col("reason").isNull()).drop("reason")
     held = tagged.where(F.col("reason").isNotNull()).withColumn("value_text", utf8("value"))
     return passed, held
 
 
-def leaf_type_counts(df: DataFrame, schema: T.StructType = PROFILE) -> DataFrame:
+def leaf_type_counts(df: DataFrame, schema: T.StructType = PROFILE, record: Sequence[str] = ()) -> DataFrame:
     """Per declared leaf: values present in the JSON, and those of them the
     typed reader drops because their JSON type does not fit.
 
     Every leaf is listed, at zero if no record holds it: the counts are one
-    aggregate over all records, turned into a row per leaf.
+    aggregate over all records, turned into a row per leaf. Rows that are equal in
+    the columns of ``record`` are copies and count once.
     """
     text = utf8("value")
-    both = df.select(J.parse(text, schema).alias("t"), J.parse(text, as_text_leaves(schema)).alias("r"))
-    counts = []
+    both = df.select(*record, J.parse(text, schema).alias("t"), J.parse(text, as_text_leaves(schema)).alias("r"))
+    present, lost = [], []
     for path, _ in leaves(schema):
         typed, raw = F.col("t"), F.col("r")
         for name in path:
             typed, raw = typed.getField(name), raw.getField(name)
-        counts.append(F.struct(F.lit(".".join(path)).alias("leaf"), F.count_if(raw.isNotNull()).alias("present"),
-                               F.count_if(raw.isNotNull() & typed.isNull()).alias("mistyped")))
-    return both.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+        present.append(raw.isNotNull())
+        lost.append(raw.isNotNull() & typed.isNull())
+    flags = both.select(*record, F.array(*present).alias("present"), F.array(*lost).alias("lost"))
+    if record:
+        flags = flags.dropDuplicates([*record])
+    counts = [F.struct(F.lit(".".join(path)).alias("leaf"), F.count_if(F.col("present")[i]).alias("present"), F.count_if(F.col("lost")[i]).alias("mistyped"))
+              for i, (path, _) in enumerate(leaves(schema))]
+    return flags.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
 def _walk(obj: dict, prefix: str, declared: set[str], leaf_paths: set[str], out: set[str]) -> None:
@@ -69,29 +75,27 @@ def undeclared_paths(df: DataFrame, schema: T.StructType = PROFILE) -> DataFrame
     """(path, messages): member paths that arrive but are not declared.
 
     Paths go through objects only; nothing below a declared leaf is listed.
-    Each task walks its own records (Arrow batches into pandas) and emits
-    each path once per record; Spark then counts per path with a partial
-    aggregate, so the shuffle carries one row per path per task.
+    Tasks walk their records in Arrow batches. Landed copies are folded by their
+    position afterwards, so the shuffle carries paths and not texts.
     """
     declared = {".".join(p) for p in struct_paths(schema)}
     leaf_paths = {".".join(p) for p, _ in leaves(schema)}
 
+    def paths_of(text: str) -> list[str]:
+        found: set[str] = set()
+        try:
+            obj = json.loads(text)
+        except ValueError:
+            return []
+        if isinstance(obj, dict):
+            _walk(obj, "", declared, leaf_paths, found)
+        return sorted(found)
+
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            counts: dict[str, int] = {}
-            for text in pdf["value_text"]:
-                try:
-                    obj = json.loads(text)
-                except (TypeError, ValueError):
-                    continue
-                if not isinstance(obj, dict):
-                    continue
-                found: set[str] = set()
-                _walk(obj, "", declared, leaf_paths, found)
-                for p in found:
-                    counts[p] = counts.get(p, 0) + 1
-            yield pd.DataFrame({"path": list(counts), "messages": list(counts.values())}, columns=["path", "messages"])
-
-    objects = df.select(utf8("value").alias("value_text")).where(J.is_json_object(F.col("value_text")))
-    per_task = objects.mapInPandas(per_batch, "path string, messages bigint")
-    return per_task.groupBy("path").agg(F.sum("messages").cast("bigint").alias("messages"))
+            yield pdf.assign(paths=pdf["value_text"].map(paths_of)).drop(columns="value_text")
+
+    position = ["topic", "partition", "offset"]
+    objects = df.select(*position, utf8("value").alias("value_text")).where(J.is_json_object(F.col("value_text")))
+    found = objects.mapInPandas(per_batch, "topic string, partition int, offset bigint, paths array<string>").dropDuplicates(position)
+    return found.select(F.explode("paths").alias("path")).groupBy("path").agg(F.count(F.lit(1)).alias("messages"))

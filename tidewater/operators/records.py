@@ -22,22 +22,33 @@ def decode(df: DataFrame, keep: Sequence[str] = ("topic", "partition", "offset",
     return df.select(*keep, utf8("key").alias("key_text"), utf8("value").alias("value_text"))
 
 
+def compute_once(df: DataFrame, keep: Sequence[str], *columns: Column) -> DataFrame:
+    """``keep`` and the new columns, each computed once per row.
+
+    Spark moves a filter on a computed column below its computation, which then
+    runs again for every condition. It moves none below a generator.
+    """
+    return df.select(*keep, F.array(F.struct(*columns)).alias("_once")).select(*keep, F.inline_outer("_once"))
+
+
 def parse(
     df: DataFrame,
     schema: T.StructType = PROFILE,
     keep: Sequence[str] = (),
     paths: Iterable[str] | None = None,
-    alias: str = "profile",
+    only_objects: bool = False,
 ) -> DataFrame:
     """Parse ``value`` by ``schema`` and expand the record into columns.
 
-    One row out per row in. ``keep`` names envelope columns to carry along;
+    One row out per row in, or per JSON object with ``only_objects``. ``keep`` names envelope columns to carry along;
     ``paths`` cuts the schema down to the fields a job needs, so the parser
     skips the rest of each document.
     """
     sch = prune(schema, paths) if paths is not None else schema
-    parsed = df.select(*keep, J.parse(utf8("value"), sch).alias(alias))
-    return parsed.select(*keep, *[F.col(f"{alias}.`{n}`").alias(n) for n in sch.names])
+    parsed = compute_once(df, keep, J.parse(utf8("value"), sch).alias("_profile"))
+    if only_objects:
+        parsed = parsed.where(F.col("_profile").isNotNull())
+    return parsed.select(*keep, *[F.col(f"_profile.`{n}`").alias(n) for n in sch.names])
 
 
 def leaf_name(path: Sequence[str]) -> str:
@@ -95,3 +106,41 @@ def dedup_positions(df: DataFrame) -> DataFrame:
     the shuffle.
     """
     return df.dropDuplicates(["topic", "partition", "offset"])
+
+
+#: What the declared schema loses of a profile: the uuid, and phone numbers and
+#: coordinates written as text or found in the location.
+_PAIR = T.StructType([T.StructField("latitude", T.StringType()), T.StructField("longitude", T.StringType())])
+_LOST = T.StructType([
+    T.StructField("login", T.StructType([T.StructField("uuid", T.StringType())])), T.StructField("phone", T.StringType()),
+    T.StructField("coordinates", _PAIR), T.StructField("location", T.StructType([T.StructField("coordinates", _PAIR)]))])
+
+
+def _degrees(text: Column) -> Column:
+    """A JSON number, or text in plain decimal form, as a number; else NULL."""
+    return F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"), text.try_cast("double"))
+
+
+def _valid_pair(pair: Column) -> Column:
+    lat, lon = _degrees(pair.getField("latitude")), _degrees(pair.getField("longitude"))
+    return F.when(lat.between(-90, 90) & lon.between(-180, 180), F.struct(lat.alias("latitude"), lon.alias("longitude")))
+
+
+def unify(df: DataFrame) -> DataFrame:
+    """One clean profile per record, whichever shape its JSON has.
+
+    Phone numbers become digits; coordinates come from the top level or, without a
+    valid pair there, from the location. Values that aren't JSON objects are left out.
+    """
+    position, text = ["topic", "partition", "offset"], utf8("value")
+    both = compute_once(df, position, J.parse(text).alias("p"), J.parse(text, _LOST).alias("more")).where("p is not null")
+    digits = F.regexp_replace("more.phone", "[^0-9]", "")
+    at = F.coalesce(_valid_pair(F.col("more.coordinates")), _valid_pair(F.col("more.location.coordinates")))
+    own = {"phone": F.when(digits != "", digits), "coordinates_latitude": F.col("at.latitude"), "coordinates_longitude": F.col("at.longitude")}
+    both = both.withColumn("at", at)
+    fields = []
+    for path, _ in leaves(PROFILE):
+        name = leaf_name(path)
+        if name != "login_password":
+            fields.append(own.get(name, F.col(".".join(("p", *path)))).alias(name.removeprefix("coordinates_")))
+    return dedup_positions(both.select(*position, F.col("more.login.uuid").alias("login_uuid"), *fields))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater import paths, sources
-from tidewater.functions import json as J
 from tidewater.operators import history, identity, records
 from tidewater.plans.tables import messages, table_path
-from tidewater.sinks import keyed
+from tidewater.sinks import keyed, snapshot
 
 POS = ["topic", "partition", "offset"]
 
@@ -24,48 +25,70 @@ def identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity.components(rows)
 
 
-def _object_rows(df: DataFrame) -> DataFrame:
-    return df.where(F.col("key").isNotNull() & J.is_json_object(records.utf8("value")))
-
-
 def latest_profiles(df: DataFrame) -> DataFrame:
-    """Latest-per-key rows of a batch of messages (keyed, JSON objects only)."""
-    p = records.parse(_object_rows(df), keep=[*POS, "timestamp", "key"],
-                      paths=["location.country", "location.city", "dob.age", "email"])
+    """Latest profile per key of messages, batch or stream (keyed, JSON objects only)."""
+    p = records.parse(df.where(F.col("key").isNotNull()), keep=[*POS, "timestamp", "key"],
+                      paths=["location.country", "location.city", "dob.age", "email"], only_objects=True)
     flat = p.select(records.utf8("key").alias("key"), "timestamp", "offset", "partition",
                     F.col("location.country").alias("country"), F.col("location.city").alias("city"),
                     F.col("dob.age").alias("dob_age"), "email")
     return history.latest_per_key(flat)
 
 
-def latest_profile_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keyed profile table holding the latest parsed profile per message key.
+def keep_latest(spark: SparkSession, stream: DataFrame, run: str, after: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Runs a stream that upserts the latest profile of each key into the table of
+    ``run``, and returns the table. A newer row replaces an older one, never the
+    reverse. ``after`` gets the table after every micro-batch."""
+    root = paths.join(run, "profiles")
 
-    The batch is merged into a keyed table under the shared folder (newer
-    rows replace older ones, never the reverse) and the table is returned.
-    """
-    root = paths.join(paths.new_run_dir(spark, "latest-profile"), "profiles")
-    incoming = latest_profiles(messages(spark, tables_dir))
-    merge_into(spark, incoming, root, 0)
-    return keyed.read_latest(spark, root).select(
+    def write(batch: DataFrame, batch_id: int) -> None:
+        keyed.upsert(spark, batch, root)
+        if after is not None:
+            after(keyed.read_latest(spark, root, key="key"))
+
+    q = (latest_profiles(stream).writeStream.outputMode("update").option("checkpointLocation", paths.join(run, "checkpoint"))
+         .foreachBatch(write).trigger(availableNow=True).start())
+    q.awaitTermination()
+    return keyed.read_latest(spark, root, key="key")
+
+
+def latest_profile_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile table holding the latest parsed profile per message key, kept by a stream."""
+    stream = sources.stream_messages(spark, table_path(tables_dir, "user_messages"))
+    return keep_latest(spark, stream, paths.new_run_dir(spark, "latest-profile")).select(
         "key", "last_timestamp", "messages", "country", "city", "dob_age", "email")
 
 
-def merge_into(spark: SparkSession, incoming: DataFrame, root: str, batch_id: int) -> None:
-    """Write a new version of the keyed profile table merged with ``incoming``."""
-    prev = keyed.latest_version_path(spark, root)
-    merged = incoming if prev is None else history.merge_latest(spark.read.parquet(prev), incoming)
-    merged.write.mode("overwrite").parquet(paths.join(root, f"version={batch_id:020d}"))
+def people_by_country(profiles: DataFrame) -> DataFrame:
+    """People and their mean age per country of their latest profile."""
+    return profiles.groupBy("country").agg(F.count(F.lit(1)).alias("people"), F.avg("dob_age").alias("avg_age"))
+
+
+def current_people_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People per country as the stream runs, each once, where they live now.
+
+    The stream keeps each person's latest profile; the small table per country is
+    replaced after every micro-batch, so who moved no longer counts where they left.
+    """
+    run = paths.new_run_dir(spark, "current-people")
+    root = paths.join(run, "people_by_country")
+    stream = sources.stream_messages(spark, table_path(tables_dir, "user_messages"))
+    keep_latest(spark, stream, run, after=lambda profiles: snapshot.write(spark, people_by_country(profiles), root))
+    return snapshot.read(spark, root)
 
 
 def profile_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Address versions per message key with validity intervals."""
-    df = records.dedup_positions(messages(spark, tables_dir))
-    p = records.parse(_object_rows(df), keep=[*POS, "timestamp", "key"], paths=["location"])
-    flat = p.select(records.utf8("key").alias("key"), "timestamp", "offset", "partition",
+    """Address versions per message key with validity intervals.
+
+    Messages are first cut down to key, order and address; that table is scanned in order.
+    """
+    run = paths.new_run_dir(spark, "address-history")
+    p = records.parse(messages(spark, tables_dir).where(F.col("key").isNotNull()), keep=[*POS, "timestamp", "key"], paths=["location"], only_objects=True)
+    flat = p.select(*POS, records.utf8("key").alias("key"), "timestamp",
                     F.col("location.country").alias("country"), F.col("location.city").alias("city"),
                     F.col("location.street.name").alias("street_name"), F.col("location.street.number").alias("street_number"))
-    return history.address_versions(flat)
+    addresses = paths.materialise(records.dedup_positions(flat), run, "addresses")
+    return paths.materialise(history.address_versions(addresses), run, "versions")
 
 
 def key_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,11 +116,11 @@ def key_activity_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = sources.stream_messages(spark, table_path(tables_dir, "user_messages"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        keyed.upsert(spark, batch, root, batch_id, key="key")
+        keyed.upsert(spark, batch, root)
 
     q = (key_activity(stream).writeStream.outputMode("update").option("checkpointLocation", paths.join(run, "checkpoint"))
          .foreachBatch(write).trigger(availableNow=True).start())
     q.awaitTermination()
-    t = keyed.read_latest(spark, root)
+    t = keyed.read_latest(spark, root, key="key")
     return t.select(records.utf8("key").alias("key_text"), "messages", "first_seen", "last_seen",
                     F.size("country_set").cast("bigint").alias("countries"))

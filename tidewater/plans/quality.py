@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidewater import paths
 from tidewater.functions import json as J
 from tidewater.functions.time import parse_iso_utc, utc_hour
 from tidewater.operators import quality, records
@@ -13,78 +14,72 @@ from tidewater.schemas import PROFILE, prune
 POS = ["topic", "partition", "offset"]
 
 
-def _distinct(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
-    df = messages(spark, tables_dir)
-    return records.dedup_positions(df.select(*POS, *cols) if cols else df)
-
-
-def quarantine_split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(passed, quarantined): JSON-object records go on unchanged; the rest
-    go to the quarantine table with a reason and their text."""
-    passed, held = quality.split_quarantine(_distinct(spark, tables_dir))
+def quarantine_split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(passed, quarantined), each record once: JSON objects go on unchanged, the
+    rest get a reason and their text."""
+    passed, held = quality.split_quarantine(df)
     held = held.select(*POS, "timestamp", "reason", F.when(F.col("reason") != "null_value", F.col("value_text")).alias("value_text"))
-    return passed, held
+    return records.dedup_positions(passed), records.dedup_positions(held)
 
 
 def quarantine_unparseable(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records whose value is not a JSON object, with the reason."""
-    return quarantine_split(spark, tables_dir)[1]
+    """Writes JSON objects to one table and all other records to a quarantine
+    table; returns the latter."""
+    passed, held = quarantine_split(messages(spark, tables_dir))
+    run = paths.new_run_dir(spark, "quarantine")
+    paths.materialise(passed, run, "passed")
+    return paths.materialise(held, run, "quarantined")
 
 
 def field_type_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per declared leaf: present values and those lost to a type mismatch."""
-    df = _distinct(spark, tables_dir, "value").where(J.is_json_object(records.utf8("value")))
-    return quality.leaf_type_counts(df)
+    return quality.leaf_type_counts(messages(spark, tables_dir), record=POS)
 
 
 def undeclared_fields_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member paths outside the declared schema, with how many records hold each."""
-    return quality.undeclared_paths(_distinct(spark, tables_dir, "value"))
+    return quality.undeclared_paths(messages(spark, tables_dir))
 
 
 def parse_quality_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC hour: records and the share whose value is not a JSON object."""
-    df = _distinct(spark, tables_dir, "timestamp", "value")
     bad = ~J.is_json_object(records.utf8("value"))
-    out = df.groupBy(utc_hour(F.col("timestamp")).alias("hour")).agg(
-        F.count(F.lit(1)).alias("messages"), F.count_if(bad).alias("unparseable"))
+    df = records.dedup_positions(messages(spark, tables_dir).select(*POS, utc_hour(F.col("timestamp")).alias("hour"), bad.alias("bad")))
+    out = df.groupBy("hour").agg(F.count(F.lit(1)).alias("messages"), F.count_if("bad").alias("unparseable"))
     return out.withColumn("share", (F.col("unparseable") / F.col("messages")).cast("double"))
 
 
 def age_range_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose parsed age is outside 0..120."""
-    df = _distinct(spark, tables_dir, "key", "value")
-    p = records.parse(df, keep=POS + ["key"], paths=["dob.age"])
+    p = records.parse(messages(spark, tables_dir), keep=[*POS, "key"], paths=["dob.age"])
     age = F.col("dob.age")
-    return p.where(age.isNotNull() & ((age < 0) | (age > 120))).select(
-        *POS, records.utf8("key").alias("key_text"), age.alias("age"))
+    return records.dedup_positions(p.where((age < 0) | (age > 120)).select(*POS, records.utf8("key").alias("key_text"), age.alias("age")))
 
 
 def coordinate_range_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose parsed coordinates are outside the valid ranges."""
-    p = records.parse(_distinct(spark, tables_dir, "value"), keep=POS, paths=["coordinates"])
+    p = records.parse(messages(spark, tables_dir), keep=POS, paths=["coordinates"])
     lat, lon = F.col("coordinates.latitude"), F.col("coordinates.longitude")
     bad = (lat.isNotNull() & ~lat.between(-90.0, 90.0)) | (lon.isNotNull() & ~lon.between(-180.0, 180.0))
-    return p.where(bad).select(*POS, lat.alias("latitude"), lon.alias("longitude"))
+    return records.dedup_positions(p.where(bad).select(*POS, lat.alias("latitude"), lon.alias("longitude")))
 
 
 def registered_date_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registration date text read as an instant where it is strict ISO-8601 UTC."""
-    p = records.parse(_distinct(spark, tables_dir, "value"), keep=POS, paths=["registered.date"])
+    p = records.parse(messages(spark, tables_dir), keep=POS, paths=["registered.date"])
     d = F.col("registered.date")
-    out = p.where(d.isNotNull()).select(*POS, d.alias("registered_date"), parse_iso_utc(d).alias("registered_at"))
-    return out.withColumn("ok", F.col("registered_at").isNotNull())
+    out = records.dedup_positions(p.where(d.isNotNull()).select(*POS, d.alias("registered_date")))
+    return out.withColumn("registered_at", parse_iso_utc(F.col("registered_date"))).withColumn("ok", F.col("registered_at").isNotNull())
 
 
 def phone_number_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phone numbers the integer field loses, recovered as digit strings."""
-    df = _distinct(spark, tables_dir, "value").select(*POS, records.utf8("value").alias("v"))
-    obj = J.is_json_object(F.col("v"))
-    raw = F.when(obj, J.member_text(F.col("v"), "phone"))
-    typed = J.parse(F.col("v"), prune(PROFILE, ["phone"])).getField("phone")
-    out = df.select(*POS, raw.alias("phone_raw"), typed.alias("phone_int")).where(F.col("phone_raw").isNotNull())
+    text = records.utf8("value")
+    phones = records.compute_once(messages(spark, tables_dir), POS, F.when(J.is_json_object(text), J.member_text(text, "phone")).alias("phone_raw"),
+                                  J.parse(text, prune(PROFILE, ["phone"])).getField("phone").alias("phone_int"))
     digits = F.regexp_replace("phone_raw", "[^0-9]", "")
-    return out.select(*POS, "phone_raw", F.when(digits != "", digits).alias("phone_digits"), "phone_int")
+    return records.dedup_positions(phones.where(F.col("phone_raw").isNotNull())).select(
+        *POS, "phone_raw", F.when(digits != "", digits).alias("phone_digits"), "phone_int")
 
 
 def message_size_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -142,29 +142,22 @@ def country_summary_upsert(spark: SparkSession, tables_dir: str, null_label: str
     root = paths.join(loc.root, "user_by_country")
 
     def write(df: DataFrame, batch_id: int) -> None:
-        keyed.upsert(spark, df, root, batch_id, key="country")
+        keyed.upsert(spark, df, root)
 
     q = (changed.writeStream.outputMode("update").option("checkpointLocation", paths.join(loc.root, "checkpoint"))
          .foreachBatch(write).trigger(availableNow=True).start())
     q.awaitTermination()
-    return keyed.read_latest(spark, root)
+    return keyed.read_latest(spark, root, key="country")
 
 
 def land_by_day(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str) -> None:
     """Land the stream in Parquet folders per UTC day, each record once.
 
-    A micro-batch writes (day, batch) folders and replaces only those on a
-    replay. Copies of a record share its timestamp and so its day; a record
-    already stored by an earlier batch is found in that day's folders alone.
+    Copies of a record share its timestamp and so its day; a record already
+    stored by an earlier batch is looked up in the days of this one alone.
     """
     def write(df: DataFrame, batch_id: int) -> None:
-        rows = records.dedup_positions(df).withColumn("day", utc_date(F.col("timestamp")))
-        if paths.exists(spark, root):
-            stored = spark.read.schema(LANDED).option("basePath", root).parquet(root)
-            stored = stored.where(F.col("batch") != batch_id).select("topic", "partition", "offset", "day")
-            rows = rows.join(stored, ["topic", "partition", "offset", "day"], "left_anti")
-        (rows.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(root))
+        keyed.write(spark, df.withColumn("day", utc_date(F.col("timestamp"))), root, batch_id, key=["topic", "partition", "offset"], slot="day")
 
     q = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start()
     q.awaitTermination()

@@ -1,72 +1,45 @@
-"""Tables keyed by a row id, written one micro-batch at a time.
-
-A micro-batch goes to its own folder, named by the batch id and replaced
-whole if the batch is replayed, so a replay rewrites the same ids instead
-of adding rows. Rows whose id is already stored by an earlier batch are
-left out, so a record that lands twice is still stored once.
-"""
+"""Tables keyed by an id or a group, written one micro-batch at a time."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater import paths
+from tidewater.sinks import snapshot
 
-_PREFIX = "batch="
-
-
-def write(spark: SparkSession, df: DataFrame, root: str, batch_id: int, key: str = "id") -> None:
-    rows = df.dropDuplicates([key])
-    earlier = [d for d in paths.list_dirs(spark, root) if d.startswith(_PREFIX) and d != f"{_PREFIX}{batch_id}"]
-    if earlier:
-        stored = spark.read.parquet(*[paths.join(root, d) for d in earlier]).select(key)
-        rows = rows.join(stored, key, "left_anti")
-    rows.write.mode("overwrite").parquet(paths.join(root, f"{_PREFIX}{batch_id}"))
 
+def write(spark: SparkSession, df: DataFrame, root: str, batch_id: int, key: Sequence[str], slot: str) -> None:
+    """Add the rows of a micro-batch whose key is not stored yet.
 
-def read(spark: SparkSession, root: str) -> DataFrame:
-    """All stored rows (the batch folder is not a column)."""
-    batches = [paths.join(root, d) for d in paths.list_dirs(spark, root) if d.startswith(_PREFIX)]
-    if not batches:
-        raise FileNotFoundError(f"nothing stored under {root}")
-    return spark.read.parquet(*batches)
-
+    Rows lie in folders by ``slot`` and batch. Rows with the same key must share
+    their slot, so stored keys are looked up in the slots of this batch alone,
+    however much the table holds. A replay replaces the folders of its batch.
+    """
+    rows = df.dropDuplicates([*key]).withColumn("batch", F.lit(batch_id).cast("long"))
+    if paths.exists(spark, root):
+        slots = [r[0] for r in df.select(slot).distinct().collect()]
+        stored = spark.read.schema(rows.schema).parquet(root).where(F.col(slot).isin(slots) & (F.col("batch") != batch_id))
+        rows = rows.join(stored.select(*key), [*key], "left_anti")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(slot, "batch").parquet(root)
 
-def upsert(spark: SparkSession, changed: DataFrame, root: str, batch_id: int, key: str, newer=None) -> None:
-    """Merge ``changed`` rows into the table by ``key``.
 
-    The table is kept as versions (one folder per batch). A new version is
-    the previous one with the changed keys replaced; when ``newer`` is a
-    column expression, an incoming row replaces a stored one only if it is
-    newer by that expression. Keys with no change are carried over as is.
-    """
-    target = paths.join(root, f"version={batch_id:020d}")
-    if paths.exists(spark, paths.join(target, "_SUCCESS")):
-        return
-    versions = [d for d in paths.list_dirs(spark, root)
-                if d.startswith("version=") and d < f"version={batch_id:020d}"
-                and paths.exists(spark, paths.join(root, d, "_SUCCESS"))]
-    merged = changed
-    if versions:
-        prev = spark.read.schema(changed.schema).parquet(paths.join(root, versions[-1]))
-        if newer is None:
-            merged = prev.join(changed.select(key), key, "left_anti").unionByName(changed)
-        else:
-            both = prev.unionByName(changed)
-            merged = both.groupBy(key).agg(F.max_by(F.struct(*[c for c in both.columns if c != key]), newer).alias("_r")).select(key, "_r.*")
-    merged.write.mode("overwrite").parquet(target)
+def read(spark: SparkSession, root: str, slot: str) -> DataFrame:
+    """All stored rows, without the columns that only name folders."""
+    return spark.read.parquet(root).drop(slot, "batch")
 
 
-def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    versions = [d for d in paths.list_dirs(spark, root)
-                if d.startswith("version=") and paths.exists(spark, paths.join(root, d, "_SUCCESS"))]
-    if not versions:
-        raise FileNotFoundError(f"no finished version under {root}")
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(paths.join(root, versions[-1]))
+def upsert(spark: SparkSession, changed: DataFrame, root: str) -> None:
+    """Store the changed rows, and only those, as the table's newest change."""
+    snapshot.write(spark, changed, root)
 
 
-def latest_version_path(spark: SparkSession, root: str) -> str | None:
-    versions = [d for d in paths.list_dirs(spark, root)
-                if d.startswith("version=") and paths.exists(spark, paths.join(root, d, "_SUCCESS"))]
-    return paths.join(root, versions[-1]) if versions else None
+def read_latest(spark: SparkSession, root: str, key: str) -> DataFrame:
+    """The newest row of every key over all finished changes."""
+    changes = [paths.join(root, d) for d in snapshot.finished(spark, root)]
+    if not changes:
+        raise FileNotFoundError(f"no finished change under {root}")
+    rows = spark.read.option("basePath", root).parquet(*changes)
+    rest = F.struct(*[c for c in rows.columns if c not in (key, "snapshot")])
+    return rows.groupBy(key).agg(F.max_by(rest, "snapshot").alias("_row")).select(key, "_row.*")
