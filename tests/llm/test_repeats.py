@@ -44,8 +44,11 @@ def made_up_rows():
     return rows + [(200, None), (201, ""), (None, passages[-4]), (3, rows[0][1]), (3, rows[0][1]), (7, passages[-4] * 2)]
 
 
-@pytest.mark.parametrize("width", [24, 50])
-def test_equals_a_search_of_every_string(spark, width, monkeypatch):
+@pytest.mark.parametrize("width, task_anchors", [(24, 4_000_000), (50, 4_000_000), (50, 300), (50, 0)])
+def test_equals_a_search_of_every_string(spark, width, task_anchors, monkeypatch):
+    """However few anchors a task may compare, the result is the same."""
+    monkeypatch.setattr(repeats, "TASK_ANCHORS", task_anchors)
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 4000)
     rows = made_up_rows()
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumnRenamed("text", "body").selectExpr("*", "'mine' as n_spans", "1 as name", "2 as id").repartition(3)
     got = repeats.remove_repeats(df, text="body", width=width)

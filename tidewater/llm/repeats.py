@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from tidewater import paths
@@ -32,6 +33,9 @@ from tidewater import paths
 BLOCK = 1 << 20
 #: Bytes of text per task that compares anchors.
 BUCKET_BYTES = 32 << 20
+#: Anchors compared in one task at most. A bucket with more holds very common
+#: passages, and is compared by joins that spread them.
+TASK_ANCHORS = 4_000_000
 #: Anchors or spans broadcast to the documents at most; beyond it both are shuffled.
 BROADCAST_ROWS = 5_000_000
 
@@ -133,16 +137,24 @@ def _numbers(planes: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
 
 
+def _unfile(rows: pd.DataFrame, width: int) -> tuple[np.ndarray, ...]:
+    """(name, id, first, more, at, gram, around) of the anchors in filed rows."""
+    join = lambda c, read: np.concatenate([read(x) for x in rows[c]])
+    count = join("count", _numbers)
+    name, ids = (np.repeat(join(c, lambda x: np.frombuffer(x, np.int64)), count) for c in ("name", "id"))
+    at = join("at", (lambda x: np.frombuffer(x, np.uint8)) if width < 256 else _numbers)
+    return (name, ids, join("first", _numbers), join("more", _numbers), at,
+            join("gram", lambda x: np.frombuffer(x, "<u4")), join("around", lambda x: np.frombuffer(x, np.uint64)))
+
+
+COMPARED = "name long, first long, n long, at long, edge boolean"
+
+
 def _compare(width: int):
     """Of the anchors of a bucket, those whose surroundings are in an earlier
     document (edge false), and those to be looked at more closely (edge true)."""
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        join = lambda c, read: np.concatenate([read(x) for x in rows[c]])
-        count = join("count", _numbers)
-        name, ids = (np.repeat(join(c, lambda x: np.frombuffer(x, np.int64)), count) for c in ("name", "id"))
-        first, more = join("first", _numbers), join("more", _numbers)
-        at = join("at", (lambda x: np.frombuffer(x, np.uint8)) if width < 256 else _numbers)
-        gram, around = join("gram", lambda x: np.frombuffer(x, "<u4")), join("around", lambda x: np.frombuffer(x, np.uint64))
+        name, ids, first, more, at, gram, around = _unfile(rows, width)
         o = np.lexsort((around, gram))
         gram, around, ids = gram[o], around[o], ids[o]
         new_gram = np.append(True, gram[1:] != gram[:-1])
@@ -158,6 +170,29 @@ def _compare(width: int):
     return compare
 
 
+def _compare_common(filed: DataFrame, width: int) -> DataFrame:
+    """What ``_compare`` finds, for buckets too large for a task: the earliest
+    documents are found by grouped minima, which Spark pre-aggregates, and joined
+    back, where adaptive execution splits hot keys."""
+    def unfile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for k in range(len(batch)):
+                columns = _unfile(batch.iloc[k:k + 1], width)
+                yield pd.DataFrame({c: x.astype(np.int64) for c, x in zip(("name", "id", "first", "more", "at", "gram", "around"), columns)})
+
+    found = filed.mapInPandas(unfile, "name long, id long, first long, more long, at long, gram long, around long")
+    kinds = found.groupBy("gram", "around").agg(F.min("id").alias("earliest"), F.max("id").alias("latest"))
+    varied = kinds.groupBy("gram").agg(((F.count(F.lit(1)) > 1) & (F.min("earliest") < F.max("latest"))).alias("varied"))
+    kinds = kinds.drop("latest").join(varied, "gram")
+    return found.join(kinds, ["gram", "around"]).where("id > earliest or varied").select(
+        "name", "first", (F.col("more") + 1).alias("n"), "at", (F.col("id") == F.col("earliest")).alias("edge"))
+
+
+def _unpack(x: int) -> tuple[int, int, int]:
+    """(first, n, at) of an anchor listed in one number."""
+    return int(x) >> 32, int(x) >> 16 & 0xFFFF, int(x) & 0xFFFF
+
+
 def _surroundings(width: int, buckets: int):
     """The bytes around the anchors listed for each document."""
     gram = gram_size(width)
@@ -167,13 +202,26 @@ def _surroundings(width: int, buckets: int):
             out = []
             for name, i, text, listed in zip(batch["name"], batch["id"], batch["text"], batch["listed"]):
                 data = text.encode()
-                for first, n, at in (divmod(x, 1 << 32)[:1] + divmod(x % (1 << 32), 1 << 16) for x in map(int, listed)):
+                for first, n, at in map(_unpack, listed):
                     part = data[first:first + n - 1 + width]
                     out.append((zlib.crc32(part[at:at + gram]) % buckets, name, i, first, n, at, part))
             yield pd.DataFrame(out, columns=["bucket", "name", "id", "first", "n", "at", "bytes"])
     return read
 
 
+def _strings(width: int):
+    """A digest of every string filed under the anchors listed for each document."""
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, i, text, listed in zip(batch["name"], batch["id"], batch["text"], batch["listed"]):
+                data = text.encode()
+                starts = [s for first, n, _ in map(_unpack, listed) for s in range(first, first + n)]
+                for k in range(0, len(starts), BLOCK):
+                    part = starts[k:k + BLOCK]
+                    yield pd.DataFrame({"string": [xxhash.xxh3_128_digest(data[s:s + width]) for s in part], "name": name, "id": i, "first": part})
+    return read
+
+
 def repeated_starts(rows: list[bytes], at: np.ndarray, n: np.ndarray, ids: np.ndarray, width: int) -> np.ndarray:
     """For strings laid anchor under anchor, whether each of the ``n`` strings of
     ``width`` bytes that a row starts with is in a row of a smaller id.
@@ -237,20 +285,34 @@ def spans(docs: DataFrame, width: int = 50) -> DataFrame:
     docs = docs.where(F.octet_length("text") >= width)
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = max(1, -(-size // BUCKET_BYTES))
-    compared = docs.mapInPandas(_file(width, buckets), FILED).groupBy("bucket").applyInPandas(
-        _compare(width), "name long, first long, n long, at long, edge boolean")
-    compared = paths.materialise(compared, run, "compared")
-    edge = compared.where("edge").select("name", F.expr("first * 4294967296 + n * 65536 + at").alias("at"))
-    listed = paths.materialise(edge.groupBy("name").agg(F.collect_set("at").alias("listed")), run, "edges")
-    read = docs.join(_small(listed, edge), "name").mapInPandas(
-        _surroundings(width, buckets), "bucket int, name long, id long, first long, n long, at long, bytes binary")
-    settled = read.groupBy("bucket").applyInPandas(_settle(width), "name long, first long, n long")
+    filed = paths.materialise(docs.mapInPandas(_file(width, buckets), FILED), run, "filed")
+    # A number for each large bucket, so fewer than one for every BUCKET_BYTES of text.
+    large = filed.groupBy("bucket").agg(F.sum(F.octet_length("gram")).alias("bytes")).where(F.col("bytes") > 4 * TASK_ANCHORS)
+    large = paths.materialise(large.select("bucket"), run, "large")
+    usual = filed.join(F.broadcast(large), "bucket", "left_anti").groupBy("bucket").applyInPandas(_compare(width), COMPARED)
+    compared = paths.materialise(usual, run, "compared")
+    settled = _edges(docs, compared, run, "edges").mapInPandas(
+        _surroundings(width, buckets), "bucket int, name long, id long, first long, n long, at long, bytes binary"
+    ).groupBy("bucket").applyInPandas(_settle(width), "name long, first long, n long")
     found = compared.where("not edge").select("name", "first", "n").union(settled)
+    if not large.isEmpty():
+        common = paths.materialise(_compare_common(filed.join(F.broadcast(large), "bucket", "left_semi"), width), run, "common")
+        strings = _edges(docs, common, run, "common-edges").mapInPandas(_strings(width), "string binary, name long, id long, first long")
+        strings = paths.materialise(strings, run, "strings")
+        again = strings.join(strings.groupBy("string").agg(F.min("id").alias("earliest")), "string").where("id > earliest")
+        found = found.union(common.where("not edge").select("name", "first", "n")).union(again.select("name", "first", F.lit(1).cast("long")))
     packed = found.groupBy("name").agg(F.collect_set(F.expr("first * 4294967296 + n")).alias("starts"))
     union = F.pandas_udf(_union(width), "array<long>")
     return paths.materialise(packed.select("name", union("starts").alias("spans")), run, "spans")
 
 
+def _edges(docs: DataFrame, compared: DataFrame, run: str, table: str) -> DataFrame:
+    """The documents that hold edges, with the list of these."""
+    edge = compared.where("edge").select("name", F.expr("first * 4294967296 + n * 65536 + at").alias("at"))
+    listed = paths.materialise(edge.groupBy("name").agg(F.collect_set("at").alias("listed")), run, table)
+    return docs.join(_small(listed, edge), "name")
+
+
 def _small(table: DataFrame, counted: DataFrame) -> DataFrame:
     return F.broadcast(table) if counted.count() <= BROADCAST_ROWS else table
 
