@@ -86,42 +86,65 @@ def anchors(buffer: np.ndarray, sizes: np.ndarray, width: int) -> tuple[np.ndarr
     return part[first], at[first] - begins, first - begins, last - begins, grams[at[first]], around
 
 
+def _anchored(batch: pd.DataFrame, width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """(row, at, first, last, gram, around) of the anchors of a batch of texts,
+    some BLOCKs of text at a time."""
+    found, waiting, held = [], [], 0
+
+    def flush():
+        buffer = np.frombuffer(b"".join(t for *_, t in waiting), np.uint8)
+        part, *rest = anchors(buffer, np.array([len(t) for *_, t in waiting]), width)
+        row, base = (np.array([w[k] for w in waiting], np.int64)[part] for k in (0, 1))
+        found.append((row, *(x + base for x in rest[:3]), *rest[3:]))
+
+    for i, text in enumerate(batch["text"]):
+        data = text.encode()
+        for base in range(0, len(data) - width + 1, BLOCK):
+            waiting.append((i, base, data[base:base + BLOCK + width - 1]))
+            held += len(waiting[-1][2])
+            if held >= BLOCK:
+                flush()
+                waiting, held = [], 0
+                if len(found) == 16:
+                    yield tuple(map(np.concatenate, zip(*found)))
+                    found = []
+    if waiting:
+        flush()
+    if found:
+        yield tuple(map(np.concatenate, zip(*found)))
+
+
+def _bucket(gram: np.ndarray, buckets: int) -> np.ndarray:
+    return ((gram >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
+
+
+def _tally(width: int, buckets: int):
+    """Counts the anchors of each bucket."""
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for *_, gram, _ in _anchored(batch, width):
+                bucket, n = np.unique(_bucket(gram, buckets), return_counts=True)
+                yield pd.DataFrame({"bucket": bucket, "n": n})
+    return tally
+
+
 def _file(width: int, buckets: int):
-    """Files the anchors of texts by gram: one row per batch and bucket."""
+    """Files the anchors of texts by gram: a row per bucket and some BLOCKs of text."""
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids, names = batch["id"].to_numpy(np.int64), batch["name"].to_numpy(np.int64)
-            found, waiting, held = [], [], 0
-
-            def flush():
-                buffer = np.frombuffer(b"".join(t for *_, t in waiting), np.uint8)
-                part, *rest = anchors(buffer, np.array([len(t) for *_, t in waiting]), width)
-                row, base = (np.array([w[k] for w in waiting], np.int64)[part] for k in (0, 1))
-                found.append((row, *(x + base for x in rest[:3]), *rest[3:]))
-
-            for i, text in enumerate(batch["text"]):
-                data = text.encode()
-                for base in range(0, len(data) - width + 1, BLOCK):
-                    waiting.append((i, base, data[base:base + BLOCK + width - 1]))
-                    held += len(waiting[-1][2])
-                    if held >= BLOCK:
-                        flush()
-                        waiting, held = [], 0
-            if waiting:
-                flush()
-            if not found:
-                continue
-            row, at, first, last, gram, around = map(np.concatenate, zip(*found))
-            bucket = (gram >> np.uint64(40)) % np.uint64(buckets)
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            for b, (lo, hi) in enumerate(zip(cuts, cuts[1:])):
-                if lo < hi:
+            for row, at, first, last, gram, around in _anchored(batch, width):
+                bucket, at, more = _bucket(gram, buckets), at - first, last - first
+                order = np.argsort(bucket, kind="stable")
+                numbers, cuts = np.unique(bucket[order], return_index=True)
+                out = []
+                for b, lo, hi in zip(numbers, cuts, [*cuts[1:], len(order)]):
                     o = order[lo:hi]
                     rows, count = np.unique(row[o], return_counts=True)
-                    yield pd.DataFrame({"bucket": [b], "name": [names[rows].tobytes()], "id": [ids[rows].tobytes()], "count": [_planes(count)],
-                                        "first": [_planes(first[o])], "at": [(at - first)[o].astype("u1").tobytes() if width < 256 else _planes((at - first)[o])],
-                                        "more": [_planes((last - first)[o])], "gram": [gram[o].astype("<u4").tobytes()], "around": [around[o].tobytes()]})
+                    out.append((b, names[rows].tobytes(), ids[rows].tobytes(), _planes(count), _planes(first[o]),
+                                at[o].astype("u1").tobytes() if width < 256 else _planes(at[o]),
+                                _planes(more[o]), gram[o].astype("<u4").tobytes(), around[o].tobytes()))
+                yield pd.DataFrame(out, columns=["bucket", "name", "id", "count", "first", "at", "more", "gram", "around"])
     return file
 
 
@@ -285,10 +308,10 @@ def spans(docs: DataFrame, width: int = 50) -> DataFrame:
     docs = docs.where(F.octet_length("text") >= width)
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = max(1, -(-size // BUCKET_BYTES))
-    filed = paths.materialise(docs.mapInPandas(_file(width, buckets), FILED), run, "filed")
     # A number for each large bucket, so fewer than one for every BUCKET_BYTES of text.
-    large = filed.groupBy("bucket").agg(F.sum(F.octet_length("gram")).alias("bytes")).where(F.col("bytes") > 4 * TASK_ANCHORS)
-    large = paths.materialise(large.select("bucket"), run, "large")
+    large = docs.select("text").mapInPandas(_tally(width, buckets), "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    large = paths.materialise(large.where(F.col("n") > TASK_ANCHORS).select("bucket"), run, "large")
+    filed = docs.mapInPandas(_file(width, buckets), FILED)
     usual = filed.join(F.broadcast(large), "bucket", "left_anti").groupBy("bucket").applyInPandas(_compare(width), COMPARED)
     compared = paths.materialise(usual, run, "compared")
     settled = _edges(docs, compared, run, "edges").mapInPandas(
@@ -334,14 +357,16 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     rows = rows.join(_small(found, found.select(F.explode("spans"))).withColumnsRenamed({"name": "__name", "spans": "__spans"}), "__name", "left")
 
     @F.pandas_udf("text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        out = []
-        for t, s in zip(texts, spans):
-            data = t.encode()
-            edges = [0, *([] if s is None else map(int, s)), len(data)]
-            kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            out.append((kept.decode(errors="ignore"), len(data), len(data) - len(kept), len(edges) // 2 - 1, hashlib.sha256(kept).hexdigest()))
-        return pd.DataFrame(out, columns=["text", *made])
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, spans in batches:
+            for k in range(0, len(texts), 1000):
+                out = []
+                for t, s in zip(texts[k:k + 1000], spans[k:k + 1000]):
+                    data = t.encode()
+                    edges = [0, *([] if s is None else map(int, s)), len(data)]
+                    kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                    out.append((kept.decode(errors="ignore"), len(data), len(data) - len(kept), len(edges) // 2 - 1, hashlib.sha256(kept).hexdigest()))
+                yield pd.DataFrame(out, columns=["text", *made])
 
     rows = rows.withColumn("__cut", cut(content, "__spans"))
     return rows.select(*(F.col("__cut.text").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns if c not in made), *(f"__cut.{c}" for c in made))
