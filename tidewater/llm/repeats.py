@@ -36,8 +36,6 @@ BUCKET_BYTES = 32 << 20
 #: Anchors compared in one task at most. A bucket with more holds very common
 #: passages, and is compared by joins that spread them.
 TASK_ANCHORS = 4_000_000
-#: Anchors or spans broadcast to the documents at most; beyond it both are shuffled.
-BROADCAST_ROWS = 5_000_000
 
 LAST = np.iinfo(np.int64).max
 
@@ -333,11 +331,8 @@ def _edges(docs: DataFrame, compared: DataFrame, run: str, table: str) -> DataFr
     """The documents that hold edges, with the list of these."""
     edge = compared.where("edge").select("name", F.expr("first * 4294967296 + n * 65536 + at").alias("at"))
     listed = paths.materialise(edge.groupBy("name").agg(F.collect_set("at").alias("listed")), run, table)
-    return docs.join(_small(listed, edge), "name")
-
-
-def _small(table: DataFrame, counted: DataFrame) -> DataFrame:
-    return F.broadcast(table) if counted.count() <= BROADCAST_ROWS else table
+    # Lists grow with the texts, so they are never broadcast, however few they are.
+    return docs.join(listed.hint("shuffle_hash"), "name")
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 50) -> DataFrame:
@@ -354,7 +349,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     name = F.xxhash64(F.col(key), F.col(text))
     found = spans(docs.select(F.coalesce(F.col(key).cast("long"), F.lit(int(LAST))).alias("id"), name.alias("name"), content.alias("text")), width)
     rows = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c not in made), name.alias("__name"))
-    rows = rows.join(_small(found, found.select(F.explode("spans"))).withColumnsRenamed({"name": "__name", "spans": "__spans"}), "__name", "left")
+    rows = rows.join(found.withColumnsRenamed({"name": "__name", "spans": "__spans"}).hint("shuffle_hash"), "__name", "left")
 
     @F.pandas_udf("text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
