@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tidewater.llm import html, sharding, urls, warc
@@ -27,6 +28,20 @@ def test_main_text():
     assert html.main_text("<nav>never closed <a>x</a><article><p>Text</p>") == "Text"
 
 
+def test_main_text_beside_a_teaser_article():
+    body = "Much text stands in this paragraph, so that it makes a surge in the distribution of text over lines."
+    teaser, text = "<article><h2>Also new</h2><p>A few words on it.</p></article>", f"<div><h1>Headline</h1><p>{body}</p><p>{body}</p></div>"
+    assert html.main_text(teaser + text) == html.main_text(text + teaser) == f"Headline {body} {body}"
+    # Where an article element holds the most text, short ones beside it are kept, and other text is not.
+    assert html.main_text(f"<div>{body}</div><article>{body} {body}</article><article>Short.</article>") == f"{body} {body} Short."
+
+
+def test_main_text_needs_no_article_element(sf01):
+    pages = pq.read_table(f"{sf01}/pages.parquet", columns=["html"])["html"].to_pylist()
+    for page in pages:
+        assert html.main_text(page.replace("<article>", "<div>").replace("</article>", "</div>")) == html.main_text(page) != ""
+
+
 def test_url_rules(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("", "/x", "block"), (None, "/", "block"), ("com", "/", "allow")]
     links = ["http://www.EXAMPLE.com/en/1?q#f", "https://example.com/en/", "https://notexample.com/en/a", "http://a.b.net/es/../?x", "http://a.net/ES/", "http://com", "x.com/en/",

@@ -2,7 +2,7 @@
 
 Markup is stripped so that every block element is a line. The text lengths of a
 few lines are summed in a sliding window; the article starts where the sums surge
-and ends where they dive to nothing.
+and ends where they dive to nothing. Article elements only hint at these bounds.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, functions as F
@@ -80,26 +81,49 @@ def lines(page: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def passages(blocks: list[tuple[str, int, int]]) -> list[tuple[int, int, list[str]]]:
+    """(article, characters outside links, texts) from every surge to its dive.
+
+    Short lines right before a surge, such as a heading, belong to it. An article
+    element bounds its passage: any text in it is a surge, and it dives at the end.
+    No window reaches across such a bound.
+    """
+    found = []
+    runs = [(article, list(run)) for article, run in groupby(blocks, key=lambda b: b[2])]
+    sums = []
+    for _, run in runs:
+        sizes = [n for _, n, _ in run] + [0] * WINDOW
+        sums.append([sum(sizes[i:i + WINDOW]) for i in range(len(run))])
+    # A short page has no surge of the usual size; its highest sum is one then.
+    surge = SURGE if any(article for article, _ in runs) else min(SURGE, max(map(max, sums), default=0))
+    for (article, run), heights in zip(runs, sums):
+        start = i = 0
+        while i < len(run):
+            end = i + 1
+            if article or heights[i] >= surge and run[i][1]:
+                end = len(run) if article else next((j for j in range(i, len(run)) if not heights[j]), len(run))
+                found.append((article, sum(n for _, n, _ in run[start:end]), [t for t, *_ in run[start:end]]))
+                start = end
+            elif not run[i][1]:
+                start = end
+            i = end
+    return found
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks joined by one space; empty if none.
 
-    Article elements bound the windows, and in them any text is a surge. A page
-    without one keeps the passages with at least a fifth of the longest one's text.
+    If the longest passage is an article element, the text is that of all article
+    elements. Otherwise these are teasers or the like, and the text is every passage,
+    in such an element or not, with at least a fifth of the longest one's text.
     """
-    blocks = lines(page or "")
-    if any(a for *_, a in blocks):
-        return " ".join(t for t, _, a in blocks if a)
-    sizes = [n for _, n, _ in blocks] + [0] * WINDOW
-    sums = [sum(sizes[i:i + WINDOW]) for i in range(len(blocks))]
-    surge, passages, i = min(SURGE, max(sums, default=0)), [], 0
-    while i < len(blocks):
-        if sums[i] >= surge and sizes[i]:
-            end = next((j for j in range(i, len(blocks)) if not sums[j]), len(blocks))
-            passages.append(blocks[i:end])
-            i = end
-        i += 1
-    lengths = [sum(n for _, n, _ in p) for p in passages]
-    return " ".join(t for p, n in zip(passages, lengths) if 5 * n >= max(lengths) for t, *_ in p)
+    found = passages(lines(page or ""))
+    longest = max((n for _, n, _ in found), default=0)
+    if any(article and n == longest for article, n, _ in found):
+        kept = [texts for article, _, texts in found if article]
+    else:
+        kept = [texts for _, n, texts in found if 5 * n >= longest]
+    return " ".join(t for texts in kept for t in texts)
 
 
 def main_text_column(html: str) -> Column:
