@@ -36,6 +36,24 @@ def test_main_text_beside_a_teaser_article():
     assert html.main_text(f"<div>{body}</div><article>{body} {body}</article><article>Short.</article>") == f"{body} {body} Short."
 
 
+def test_main_text_in_elements_named_like_asides():
+    body = "Much text stands in this paragraph, so that it makes a surge in the distribution of text over lines."
+    text, long = f"<p>{body}</p><p>{body}</p>", f"{body} {body}"
+    side = '<div class="sidebar"><p>Also new</p></div>'
+    assert html.main_text('<div class="layout has-sidebar"><p>Short text.</p></div>') == "Short text."
+    assert html.main_text(f'<div class="layout has-sidebar">{side}<div id="search-page">{text}</div></div><footer>Imprint</footer>') == long
+    assert long in html.main_text(f'<div>Welcome</div><div class="layout has-sidebar">{side}{text}</div>')
+    assert html.main_text(f'<form id="page">{text * 2}</form><footer>Imprint</footer>') == f"{long} {long}"
+    assert html.main_text(f'<article>Teaser</article><div class="has-sidebar">{text * 2}{side}</div>') == f"{long} {long}"
+    assert html.main_text(f'<div class="has-sidebar"><article>{body}</article></div><div>{body}</div>') == body
+    # Void elements hold nothing, whatever they are called.
+    assert html.main_text(f'<p>{body}</p><input id="search"><img class="ad"><p>{body}</p>') == long
+    assert html.main_text(f"<nav><a>Home</nav>{text}") == long
+    # Real asides go, also long ones.
+    assert html.main_text(f'<div>{text}</div><div id="comments">{text}</div>{side}<footer>{text}</footer>') == long
+    assert html.main_text(f"<nav>{body}</nav>") == ""
+
+
 def test_main_text_needs_no_article_element(sf01):
     pages = pq.read_table(f"{sf01}/pages.parquet", columns=["html"])["html"].to_pylist()
     for page in pages:

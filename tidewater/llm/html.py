@@ -8,9 +8,12 @@ and ends where they dive to nothing. Article elements only hint at these bounds.
 from __future__ import annotations
 
 import re
+from collections import Counter, deque
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from html import unescape
 from itertools import groupby
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, functions as F
@@ -18,67 +21,142 @@ from pyspark.sql import Column, functions as F
 #: Lines in a window, and the text it must hold for a surge outside an article element.
 WINDOW, SURGE = 3, 86
 
+#: How many times the window sums around it an element named like an aside must reach to be none.
+TOWERS = 3
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select|title|head)\b(?:.*?</(?P=raw)\s*>|[^>]*>)"""
     r"""|<(?P<close>/?)(?P<name>[a-z][\w:-]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'">])*|[^>]*)>|<[!?/][^>]*>|<[a-z/!][^<>]*\Z""", re.S | re.I)
 
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 ARTICLE = frozenset(("article", "main"))
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that end where the next of their kind starts.
+UNCLOSED = frozenset("li dt dd tr td th option".split())
 ASIDE = frozenset("nav footer aside form menu dialog button header".split())
 _ASIDE_NAME = re.compile(
     r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|menu|modal|nav|navbar|navigation"""
     r"""|newsletter|notice|popup|promo\w*|related|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])""", re.I)
 
 
-def lines(page: str) -> list[tuple[str, int, int]]:
-    """(text, characters outside links, article) of every block with text, in
-    order; ``article`` numbers the article elements from 1 and is 0 outside.
-    Menus, adverts, comments and the like are left out with all they hold."""
-    found: list[tuple[str, int, int]] = []
+class Aside(NamedTuple):
+    """An element that may be a menu, an advert, comments or the like."""
+
+    parent: int
+    #: Whether its tag says so; a class, id or role is weaker evidence.
+    tagged: bool
+
+
+def lines(page: str) -> tuple[list[tuple[str, int, int, int]], list[Aside]]:
+    """(text, characters outside links, article, aside) of every block with text,
+    in order, and the asides.
+
+    ``article`` numbers the article elements from 1 and is 0 outside; ``aside`` is
+    the innermost one's place in the list, whose first entry is the page itself.
+    """
+    found: list[tuple[str, int, int, int]] = []
+    asides = [Aside(0, False)]
+    # Open elements with the aside around each, and how many there are of each name.
+    opened: list[tuple[str, int]] = []
+    count: Counter[str] = Counter()
     text: list[str] = []
-    linked = depth = article = at = 0
+    linked = depth = article = at = aside = 0
     link = False
-    skip, nested = "", 0
 
     def flush():
         nonlocal linked
         if line := " ".join(unescape("".join(text)).split()):
-            found.append((line, max(0, len(line) - linked), article if depth else 0))
+            found.append((line, max(0, len(line) - linked), article if depth else 0, aside))
         text.clear()
         linked = 0
 
+    def close() -> str:
+        nonlocal aside, link
+        name, around = opened.pop()
+        # A link that was never closed ends with its menu.
+        link, aside = link and around == aside, around
+        count[name] -= 1
+        return name
+
     for m in _MARKUP.finditer(page):
-        if not skip:
-            text.append(page[at:m.start()])
-            linked += (m.start() - at) * link
+        text.append(page[at:m.start()])
+        linked += (m.start() - at) * link
         at, name = m.end(), (m["name"] or "").lower()
-        if skip:
-            # An element that was never closed ends where the article starts.
-            nested += (name == skip) * (-1 if m["close"] else 1)
-            if nested <= 0 or name in ARTICLE and not m["close"] and not depth:
-                skip = ""
-            if skip or name not in ARTICLE:
-                continue
         if not name or name in INLINE and name not in ("a", "br"):
             continue
         if name == "a":
             link = not m["close"]
-        elif name == "br":
+            continue
+        if name == "br":
             text.append(" ")
-        else:
-            flush()
-            if name in ARTICLE:
-                if m["close"]:
-                    depth = max(0, depth - 1)
-                else:
-                    article, depth = article + (depth == 0), depth + 1
-            elif not m["close"] and name not in ("body", "html") and not m["rest"].endswith("/") and (
-                    name in ASIDE and not (name == "header" and depth) or _ASIDE_NAME.search(m["rest"])):
-                skip, nested = name, 1
-    if not skip:
-        text.append(page[at:])
+            continue
         flush()
-    return found
+        if name in ARTICLE:
+            if m["close"]:
+                depth = max(0, depth - 1)
+            else:
+                article, depth = article + (depth == 0), depth + 1
+        if m["close"]:
+            while count[name] and close() != name:
+                pass
+        elif name not in VOID and not m["rest"].endswith("/"):
+            if opened and (opened[-1][0] == "p" or opened[-1][0] == name and name in UNCLOSED):
+                close()
+            opened.append((name, aside))
+            count[name] += 1
+            tagged = name in ASIDE and not (name == "header" and depth)
+            if name not in ARTICLE and name not in ("body", "html") and (tagged or _ASIDE_NAME.search(m["rest"])):
+                asides.append(Aside(aside, tagged))
+                aside = len(asides) - 1
+    text.append(page[at:])
+    flush()
+    return found, asides
+
+
+def _peaks(blocks: list[tuple[str, int, int, int]], count: int) -> list[int]:
+    """The highest window sum over the lines that stand directly in each aside."""
+    last: list[deque[int]] = [deque(maxlen=WINDOW) for _ in range(count)]
+    peaks = [0] * count
+    for _, n, _, aside in blocks:
+        last[aside].append(n)
+        peaks[aside] = max(peaks[aside], sum(last[aside]))
+    return peaks
+
+
+def without_asides(page: str) -> list[tuple[str, int, int]]:
+    """(text, characters outside links, article) of the lines outside asides.
+
+    An element that looks like an aside is none if its text towers over the text
+    around it, as in a wrapper named after its sidebar, or if it holds the page's
+    only article element. Those with the most text are judged first.
+    """
+    blocks, asides = lines(page)
+    own = _peaks(blocks, len(asides))
+    peaks, articles = own.copy(), [False] * len(asides)
+    for *_, article, aside in blocks:
+        articles[aside] |= article > 0
+    own_articles = articles.copy()
+    inner: list[list[int]] = [[] for _ in asides]
+    for i in range(len(asides) - 1, 0, -1):
+        parent = asides[i].parent
+        inner[parent].append(i)
+        peaks[parent] = max(peaks[parent], peaks[i])
+        articles[parent] |= articles[i]
+    kept, peak, article, waiting = {0}, own[0], own_articles[0], []
+    newest = 0
+    while True:
+        for i in inner[newest]:
+            heappush(waiting, (not articles[i], -peaks[i], i))
+        while waiting:
+            newest = heappop(waiting)[2]
+            # Any text in an article element counts as a surge.
+            least = max(peak, SURGE if article or asides[newest].tagged else SURGE // TOWERS if peak else 0)
+            if peaks[newest] > TOWERS * least or articles[newest] and not article and TOWERS * peaks[newest] >= peak:
+                break
+        else:
+            return [(t, n, a) for t, n, a, aside in blocks if aside in kept]
+        kept.add(newest)
+        peak, article = max(peak, own[newest]), article or own_articles[newest]
 
 
 def passages(blocks: list[tuple[str, int, int]]) -> list[tuple[int, int, list[str]]]:
@@ -117,7 +195,7 @@ def main_text(page: str | None) -> str:
     elements. Otherwise these are teasers or the like, and the text is every passage,
     in such an element or not, with at least a fifth of the longest one's text.
     """
-    found = passages(lines(page or ""))
+    found = passages(without_asides(page or ""))
     longest = max((n for _, n, _ in found), default=0)
     if any(article and n == longest for article, n, _ in found):
         kept = [texts for article, _, texts in found if article]
