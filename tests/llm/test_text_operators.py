@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -51,6 +52,28 @@ def test_contamination_equals_a_search_of_every_window(spark):
     assert sum(r[-1] for r in want) > 20
 
 
+def test_near_passages_equal_a_search_around_every_rare_word(spark):
+    draw = random.Random(4)
+    vocabulary = ["the", "of"] * 9 + [f"w{i}" for i in range(120)]
+    items = [(i, " ".join(draw.choice(vocabulary) for _ in range(draw.choice([5, 13, 16])))) for i in range(12)] + [(20, "solitary"), (21, None)]
+    reworded = items[1][1].split()
+    reworded[2:4] = [reworded[3], "new", reworded[2]]
+    docs = [(i, " ".join(draw.choice(vocabulary) for _ in range(draw.randrange(120)))) for i in range(40)]
+    docs += [(50, f"before {' '.join(reworded)} after"), (51, "a solitary word"), (52, None), (53, items[0][1]), (54, items[0][1])]
+    got = decontamination.near_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"), terms_used=3, distance=15)
+    count = Counter(w for t in {t for _, t in docs} for w in split(t))
+    want = Counter()
+    for item, q in items:
+        q = split(q)
+        for window in {(i, *q[i:i + 13]) for i in range(max(1, len(q) - 12))} if q else ():
+            rare = sorted(set(window[1:]), key=lambda w: (count[w], w))[:3]
+            for key, t in docs:
+                w = split(t)
+                want[key, item] += any(w[p] == rare[0] and set(rare) <= set(w[max(0, p - 15):p + 16]) for p in range(len(w)))
+    assert {(r.doc_id, r.item): r.n_windows for r in got.collect()} == {k: n for k, n in want.items() if n}
+    assert want[50, 1] and want[51, 20] and want[53, 0] == want[54, 0] > 0
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     if "TOKENIZER_DIR" not in os.environ:

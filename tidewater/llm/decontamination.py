@@ -5,11 +5,14 @@ The words of the corpus are counted, for those words that items use. Every
 window of an item is then looked up by its rarest words: postings of these
 words are stored with their positions, each list is moved by the word's offset
 in the window, and where two lists meet, the phrase may start. The few places
-left are compared word by word in the documents themselves.
+left are compared word by word in the documents themselves. Passages that were
+reworded are found by the same postings, where the rare words stand near each other.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidewater import paths
@@ -43,12 +46,23 @@ def postings(docs: DataFrame, terms: DataFrame, text: str = "text") -> DataFrame
     return found.join(terms, "term", "left_semi").select("term", "doc", "pos")
 
 
-def places(docs: DataFrame, windows: DataFrame, text: str = "text", terms_used: int = 2) -> DataFrame:
-    """(doc, item, words, width, shift): where item word 0 would fall if the
-    rarest words of a window of the item stand in ``doc`` as in the window."""
+class Index(NamedTuple):
+    """Stored tables: the windows; their rarest words (window, term, offset, rank),
+    ranked from 1; and the postings of these words."""
+
+    windows: DataFrame
+    rarest: DataFrame
+    postings: DataFrame
+
+
+def index(docs: DataFrame, windows: DataFrame, text: str, terms_used: int, repeated: bool = True) -> Index:
+    """The index to look ``windows`` up by their ``terms_used`` rarest words. A word
+    that stands in a window twice counts twice if ``repeated``, else once."""
     run = paths.new_run_dir(docs.sparkSession, "index")
     windows = paths.materialise(windows.withColumn("window", F.xxhash64("item", "phrase", "at")), run, "windows")
     used = windows.select("window", F.posexplode("phrase").alias("offset", "term"))
+    if not repeated:
+        used = used.groupBy("window", "term").agg(F.min("offset").alias("offset"))
     vocabulary = paths.materialise(used.select("term").distinct(), run, "vocabulary")
     seen = docs.select(F.explode(words(text)).alias("term")).join(vocabulary, "term", "left_semi").groupBy("term").count()
     seen = paths.materialise(seen, run, "counts")
@@ -56,8 +70,14 @@ def places(docs: DataFrame, windows: DataFrame, text: str = "text", terms_used:
     rank = F.row_number().over(Window.partitionBy("window").orderBy("count", "term", "offset"))
     rarest = used.join(seen, "term", "left").na.fill(0, ["count"]).withColumn("rank", rank).where(F.col("rank") <= terms_used)
     rarest = paths.materialise(rarest.select("window", "term", "offset", "rank"), run, "rarest")
-    index = paths.materialise(postings(docs, rarest.select("term").distinct(), text), run, "postings")
-    starts = index.join(rarest, "term").select("window", "doc", (F.col("pos") - F.col("offset")).alias("start"), "rank").where("start >= 0")
+    return Index(windows, rarest, paths.materialise(postings(docs, rarest.select("term").distinct(), text), run, "postings"))
+
+
+def places(docs: DataFrame, windows: DataFrame, text: str = "text", terms_used: int = 2) -> DataFrame:
+    """(doc, item, words, width, shift): where item word 0 would fall if the
+    rarest words of a window of the item stand in ``doc`` as in the window."""
+    windows, rarest, stored = index(docs, windows, text, terms_used)
+    starts = stored.join(rarest, "term").select("window", "doc", (F.col("pos") - F.col("offset")).alias("start"), "rank").where("start >= 0")
     met = starts.where("rank = 1").drop("rank")
     for r in range(2, terms_used + 1):
         other = starts.where(F.col("rank") == r).drop("rank")
@@ -66,6 +86,32 @@ def places(docs: DataFrame, windows: DataFrame, text: str = "text", terms_used:
     return met.join(windows, "window").select("doc", "item", "words", "width", (F.col("start") - F.col("at")).alias("shift")).distinct()
 
 
+def near_passages(docs: DataFrame, items: DataFrame, *, key: str = "doc_id", text: str = "text", item_key: str = "item_id",
+                  item_text: str = "text", width: int = 13, terms_used: int = 5, distance: int = 20) -> DataFrame:
+    """(key, item, n_windows): documents that hold passages of items with words
+    inserted, left out or swapped, and how many windows of the item they hold.
+
+    A window is held where its rarest word stands with its other ``terms_used`` - 1
+    rarest words at most ``distance`` words away, in any order. Windows that stand
+    there in full are among them if ``distance`` is at least ``width`` - 1.
+    """
+    named = docs.select(F.col(key), F.sha2(F.col(text), 256).alias("doc"), F.col(text).alias("text"))
+    windows, rarest, stored = index(named.select("doc", "text").distinct(), item_windows(items, item_key, item_text, width), "text", terms_used, repeated=False)
+    found = stored.join(rarest, "term").select("window", "doc", "pos", "rank")
+    # Positions meet in stretches of ``distance`` words, each with its neighbours,
+    # so a word is compared only with those near it.
+    stretch = F.floor(F.col("pos") / (distance + 1))
+    first = found.where("rank = 1").select("window", "doc", F.col("pos").alias("first"), F.explode(F.array(stretch - 1, stretch, stretch + 1)).alias("stretch"))
+    others = found.where("rank > 1").select("window", "doc", "pos", "rank", stretch.alias("stretch"))
+    near = first.join(others, ["window", "doc", "stretch"]).where(F.abs(F.col("pos") - F.col("first")) <= distance)
+    near = near.groupBy("window", "doc", "first").agg(F.count_distinct("rank").alias("others"))
+    needed = rarest.groupBy("window").agg((F.count("*") - 1).alias("others"))
+    alone = found.join(needed.where("others = 0"), "window", "left_semi").select("window", "doc")
+    held = near.join(needed, ["window", "others"], "left_semi").select("window", "doc").union(alone).distinct()
+    held = held.join(windows.select("window", "item"), "window").groupBy("doc", "item").agg(F.count_distinct("window").alias("n_windows"))
+    return named.select(key, "doc").join(held, "doc").select(key, "item", "n_windows")
+
+
 def contamination(docs: DataFrame, items: DataFrame, *, text: str = "text", item_key: str = "item_id", item_text: str = "text",
                   width: int = 13, share: int = 20) -> DataFrame:
     """``docs`` with n_words, n_hit (words inside an occurrence of an item's
