@@ -52,6 +52,13 @@ def test_contamination_equals_a_search_of_every_window(spark):
     assert sum(r[-1] for r in want) > 20
 
 
+def test_places_are_not_broadcast(spark):
+    docs, items = spark.createDataFrame([(1, "some words")], "doc_id long, text string"), spark.createDataFrame([(1, "words")], "item_id long, text string")
+    found = decontamination.contamination(docs, items)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.first().n_hit == 1
+
+
 def test_near_passages_equal_a_search_around_every_rare_word(spark):
     draw = random.Random(4)
     vocabulary = ["the", "of"] * 9 + [f"w{i}" for i in range(120)]

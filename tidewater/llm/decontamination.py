@@ -20,9 +20,6 @@ from tidewater import paths
 #: Everything that separates words once A to Z are lower-cased: ASCII but digits and letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-#: Matched places broadcast to the documents at most; beyond it both sides are shuffled.
-BROADCAST_ROWS = 200_000
-
 
 def words(text: str) -> Column:
     """The words of a text in order; none for NULL."""
@@ -129,10 +126,10 @@ def contamination(docs: DataFrame, items: DataFrame, *, text: str = "text", item
     doc = F.xxhash64(F.col(text)).alias("doc")
     found = places(docs.select(doc, text), item_windows(items, item_key, item_text, width), text)
     found = paths.materialise(found.groupBy("doc").agg(F.collect_set(F.struct("item", "words", "width", "shift")).alias("places")), run, "places")
-    if found.count() <= BROADCAST_ROWS:
-        found = F.broadcast(found)
     rows = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c not in made), F.xxhash64(F.col(text)).alias("__doc"))
-    rows = rows.join(found.select(F.col("doc").alias("__doc"), F.col("places").alias("__places")), "__doc", "left").withColumn("__words", words(text))
+    # Places hold the words of whole items, so they are never broadcast, however few they are.
+    found = found.select(F.col("doc").alias("__doc"), F.col("places").alias("__places")).hint("shuffle_hash")
+    rows = rows.join(found, "__doc", "left").withColumn("__words", words(text))
 
     def hits(place: Column) -> Column:
         """Starts in the document of the item's windows that stand there in full."""
