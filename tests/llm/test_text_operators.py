@@ -111,6 +111,19 @@ def test_packing_keeps_every_token_once(spark, tokenizer):
     assert len(sequences) <= 1.03 * sum(r.length for r in got) / 64 + 3
 
 
+def test_packing_joins_what_groups_leave_part_filled(spark):
+    cut = spark.range(6000).select("id", (10 + F.col("id") % 21).alias("length"))
+    got = packing.pack(cut, 512, group_rows=300).collect()
+    assert sorted((r.id, r.length) for r in got) == [(i, 10 + i % 21) for i in range(6000)]
+    sequences = {}
+    for r in got:
+        sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for places in sequences.values():
+        ends = [offset + length for offset, length in sorted(places)]
+        assert [offset for offset, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 512
+    assert len(sequences) <= sum(r.length for r in got) / 512 + 3
+
+
 def test_quality_on_held_out_documents(spark, sf01):
     scored = queries.document_quality(spark, sf01)
     assert scored.count() == queries.table(spark, sf01, "documents").count()

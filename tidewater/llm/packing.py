@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 
 from tidewater import paths
 
-#: Pieces packed together. A group leaves a sequence or two half empty, so larger
-#: groups waste less and smaller ones spread further.
+#: Pieces packed together. A group leaves a sequence or two half empty, which are
+#: packed again with those of other groups; smaller groups spread further.
 GROUP_ROWS = 16_384
 
 
@@ -124,17 +124,31 @@ def pack(cut: DataFrame, capacity: int = 4096, group_rows: int = GROUP_ROWS) ->
     """``cut`` with ``sequence_id`` and ``offset``, the place of every piece.
 
     The pieces are dealt evenly to groups of about ``group_rows``, whatever
-    their keys are, and each group is packed in a task of its own.
+    their keys are, and each group is packed in a task of its own. What the groups
+    leave in part-filled sequences is dealt to fewer groups and packed once more.
     """
     run = paths.new_run_dir(cut.sparkSession, "packing")
     rows = paths.materialise(cut.withColumn("row", F.monotonically_increasing_id()), run, "pieces")
-    n = max(1, -(-rows.count() // group_rows))
-    small = rows.select("row", "length", F.pmod(F.xxhash64("row"), F.lit(n)).alias("group"))
+    placed_type = "row long, length long, sequence_id long, offset long, done boolean"
 
     def place(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("row")
         sequence, offset = sum_of_squares(group["length"].to_numpy(), capacity)
-        return pd.DataFrame({"row": group["row"], "sequence_id": group["group"] * 2**32 + sequence, "offset": offset})
+        # A gap of a few tokens can't be closed; nearly full sequences would only enlarge the next round.
+        done = (capacity - np.bincount(sequence, weights=group["length"]))[sequence] <= capacity / 32
+        return pd.DataFrame({"row": group["row"], "length": group["length"], "sequence_id": group["group"] * 2**32 + sequence, "offset": offset, "done": done})
+
+    def place_again(group: pd.DataFrame) -> pd.DataFrame:
+        again = place(group)
+        return again if again["sequence_id"].nunique() < group["sequence_id"].nunique() else group[again.columns]
 
-    placed = small.groupBy("group").applyInPandas(place, "row long, sequence_id long, offset long")
-    return rows.join(placed, "row").drop("row")
+    n = max(1, -(-rows.count() // group_rows))
+    placed = rows.select("row", "length", F.pmod(F.xxhash64("row"), F.lit(n)).alias("group")).groupBy("group").applyInPandas(place, placed_type)
+    if n > 1:
+        placed = paths.materialise(placed, run, "placed")
+        left = placed.where(~F.col("done"))
+        m = max(1, -(-left.count() // group_rows))
+        # Sequences stay whole here, so that a group can keep them if it finds nothing better.
+        left = left.withColumn("group", n + F.pmod(F.xxhash64("sequence_id"), F.lit(m)))
+        placed = placed.where("done").union(left.groupBy("group").applyInPandas(place_again, placed_type))
+    return rows.join(placed.select("row", "sequence_id", "offset"), "row").drop("row")
