@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater import paths
-from tidewater.llm import decontamination, html, packing, quality, repeats, sharding, simhash, urls, vectors, warc
+from tidewater.llm import decontamination, html, packing, quality, repeats, sharding, simhash, tokens, urls, vectors, warc
 from tidewater.plans.tables import table_path
 
 
@@ -63,6 +63,14 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack(packing.pieces(table(spark, tables_dir, "documents"), tokenizer_json()))
 
 
+def token_counts(spark: SparkSession, tables_dir: str, budget: int = 512) -> DataFrame:
+    """Bytes and tokens of every document, whether it has more than ``budget`` tokens,
+    and how many of its characters fit them."""
+    counted = tokens.prefix_counts(table(spark, tables_dir, "documents"), tokenizer_json(name="byte_bpe_50k.json"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > budget).alias("over_limit"),
+                          tokens.longest_within("token_steps", budget).alias("fitting_chars"))
+
+
 def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """page_id, url, the article of every page, and its length in code points."""
     found = table(spark, tables_dir, "pages").select("page_id", "url", html.main_text_column("html").alias("text"))
