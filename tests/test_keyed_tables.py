@@ -67,11 +67,55 @@ def test_a_replayed_batch_changes_nothing(spark):
 def test_upserts_store_changed_rows_only(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
     for rows in ([("a", 1), ("b", 1)], [("a", 2)], [("a", 2)]):
-        keyed.upsert(spark, spark.createDataFrame(rows, "k string, n int"), root)
+        keyed.upsert(spark, spark.createDataFrame(rows, "k string, n int"), root, key="k")
     assert spark.read.parquet(root).count() == 4
     assert sorted(map(tuple, keyed.read_latest(spark, root, key="k").collect())) == [("a", 2), ("b", 1)]
 
 
+def test_merged_changes_are_read_once(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="merge-"), "t")
+    for n in range(8):
+        keyed.upsert(spark, spark.createDataFrame([("all", n), (f"k{n}", n)], "k string, n int"), root, key="k", merge_after=3)
+        got = keyed.read_latest(spark, root, key="k")
+        assert sorted(map(tuple, got.collect())) == sorted([("all", n)] + [(f"k{i}", i) for i in range(n + 1)])
+        # Never more than the merged table and the changes since.
+        assert len(got.inputFiles()) <= 3 * 8 and len({os.path.dirname(f) for f in got.inputFiles()}) <= 3
+    assert len(os.listdir(root)) < 8
+
+
+def test_rows_survive_a_new_checkpoint(spark):
+    run = tempfile.mkdtemp(prefix="reset-")
+    settings, stored = Settings(), Locations(run)
+    for n, rows in enumerate([[("a", "France", 1, 0, 1), ("b", "Norway", 2, 0, 2)], [("c", "Spain", 3, 0, 3)]]):
+        landing = os.path.join(run, f"landing-{n}")
+        _land(spark, landing, rows)
+        outputs = ["cassandra_detail", "mongodb_raw"]
+        fresh = settings.with_(checkpoint_paths={o: os.path.join(run, f"checkpoint-{n}", o) for o in outputs})
+        run_outputs(spark, lambda: sources.stream_messages(spark, landing), fresh, stored, outputs, AVAILABLE_NOW)
+    assert sorted(r.location_country for r in read_output(spark, "cassandra_detail", settings, stored).collect()) == ["France", "Norway", "Spain"]
+    assert sorted(r.location.country for r in read_output(spark, "mongodb_raw", settings, stored).collect()) == ["France", "Norway", "Spain"]
+
+
+def test_erasing_rewrites_only_folders_with_such_rows(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="erase-"), "t")
+    for n, rows in enumerate([[(1, "x"), (2, "x"), (3, "y")], [(4, "x"), (5, "z")]]):
+        keyed.write(spark, spark.createDataFrame(rows, "id int, place string"), root, n, key=["id"], slot="place")
+    files = lambda: {os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs if f.endswith(".parquet")}
+    before = files()
+    gone = spark.createDataFrame([(1, "x"), (5, "z"), (9, "x")], "id int, place string")
+    keyed.erase(spark, gone, root, key="id", slot="place")
+    assert sorted(r.id for r in keyed.read(spark, root, slot="place").collect()) == [2, 3, 4]
+    assert len(before & files()) == 2  # those of rows 3 and 4
+    after = files()
+    keyed.erase(spark, gone, root, key="id", slot="place")
+    assert files() == after
+    # A rewrite that was finished, but not applied when the job ended, is applied later.
+    (applied,) = [f for f in os.listdir(root + "-rewrites") if f.startswith("applied")]
+    os.remove(os.path.join(root + "-rewrites", applied))
+    keyed.erase(spark, gone, root, key="id", slot="place")
+    assert sorted(r.id for r in keyed.read(spark, root, slot="place").collect()) == [2, 3, 4]
+
+
 def test_topic_dealt_anew_keeps_records_and_order(spark):
     folder = os.path.join(data_root(), "sf0.01")
     log = pd.read_parquet(os.path.join(folder, "user_messages.parquet")).drop_duplicates(["partition", "offset"])

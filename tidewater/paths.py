@@ -38,6 +38,12 @@ def remove(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file that marks something as done."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
+
+
 def join(*parts: str) -> str:
     return "/".join([parts[0].rstrip("/")] + [x.strip("/") for x in parts[1:]])
 

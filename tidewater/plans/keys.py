@@ -42,7 +42,7 @@ def keep_latest(spark: SparkSession, stream: DataFrame, run: str, after: Callabl
     root = paths.join(run, "profiles")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        keyed.upsert(spark, batch, root)
+        keyed.upsert(spark, batch, root, key="key")
         if after is not None:
             after(keyed.read_latest(spark, root, key="key"))
 
@@ -116,7 +116,7 @@ def key_activity_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = sources.stream_messages(spark, table_path(tables_dir, "user_messages"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        keyed.upsert(spark, batch, root)
+        keyed.upsert(spark, batch, root, key="key")
 
     q = (key_activity(stream).writeStream.outputMode("update").option("checkpointLocation", paths.join(run, "checkpoint"))
          .foreachBatch(write).trigger(availableNow=True).start())

@@ -20,8 +20,8 @@ from tidewater.sinks import keyed
 from tidewater.sources.progress import EARLIEST, LATEST
 from tidewater.streaming.outputs import AVAILABLE_NOW, Locations, read_output, run_outputs, summary_of
 
-# Landed envelope rows with their day and batch folder values.
-LANDED = T.StructType(ENVELOPE.fields + [T.StructField("day", T.DateType()), T.StructField("batch", T.LongType())])
+# Landed envelope rows with the day of their folder.
+LANDED = T.StructType(ENVELOPE.fields + [T.StructField("day", T.DateType())])
 
 
 def _stream(spark: SparkSession, path: str, settings: Settings):
@@ -142,7 +142,7 @@ def country_summary_upsert(spark: SparkSession, tables_dir: str, null_label: str
     root = paths.join(loc.root, "user_by_country")
 
     def write(df: DataFrame, batch_id: int) -> None:
-        keyed.upsert(spark, df, root)
+        keyed.upsert(spark, df, root, key="country")
 
     q = (changed.writeStream.outputMode("update").option("checkpointLocation", paths.join(loc.root, "checkpoint"))
          .foreachBatch(write).trigger(availableNow=True).start())
