@@ -14,10 +14,11 @@ import pandas as pd
 from tests.conftest import data_root
 from tidewater import sources
 from tidewater.operators import records as R
-from tidewater.plans import keys, records, summaries
+from tidewater.plans import records, summaries
 from tidewater.schemas import ENVELOPE
 from tidewater.settings import Settings
 from tidewater.sinks import keyed
+from tidewater.streaming import residents
 from tidewater.streaming.outputs import AVAILABLE_NOW, Locations, read_output, run_outputs
 
 START = datetime.datetime(2026, 3, 3)
@@ -32,17 +33,32 @@ def _land(spark, folder, rows):
 def test_people_move_between_micro_batches(spark):
     run = tempfile.mkdtemp(prefix="people-")
     landing = os.path.join(run, "landing")
-    seen = []
 
     def step(rows):
         _land(spark, landing, rows)
-        table = keys.keep_latest(spark, sources.stream_messages(spark, landing), run, after=lambda t: seen.append(t.count()))
-        return {tuple(r) for r in keys.people_by_country(table).collect()}
+        return {tuple(r) for r in residents.keep_counts(spark, sources.stream_messages(spark, landing), run).collect()}
 
     assert step([("a", "France", 30, 0, 1), ("b", "France", 50, 0, 2)]) == {("France", 2, 40.0)}
     assert step([("a", "Norway", 31, 9, 3)]) == {("France", 1, 50.0), ("Norway", 1, 31.0)}
     assert step([("a", "Spain", 29, 5, 4), ("c", None, None, 0, 5)]) == {("France", 1, 50.0), ("Norway", 1, 31.0), (None, 1, None)}
-    assert seen == [2, 2, 3]
+    assert step([("b", "Norway", None, 20, 6), ("a", "Norway", 31, 9, 3)]) == {("Norway", 2, 31.0), (None, 1, None)}
+
+
+def test_people_are_told_apart_by_bytes(spark):
+    run = tempfile.mkdtemp(prefix="bytes-")
+    value = json.dumps({"location": {"country": "France"}}).encode()
+    rows = [(k, value, "users", 0, o, START, 0) for o, k in enumerate([b"\xff", b"\xfe", None])]
+    spark.createDataFrame(rows, ENVELOPE).write.parquet(os.path.join(run, "landing"))
+    found = residents.keep_counts(spark, sources.stream_messages(spark, os.path.join(run, "landing")), run)
+    assert [tuple(r) for r in found.collect()] == [("France", 2, None)]
+
+
+def test_a_repeated_batch_of_moves_counts_once(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="moves-"), "t")
+    batches = [[("France", 1, 30, 1)], [("France", -1, -30, -1), ("Norway", 1, 31, 1)]]
+    for n in (0, 0, 1, 1):
+        residents.apply_moves(spark, spark.createDataFrame(batches[n], "country string, people long, age_sum long, aged long"), root, n)
+    assert [tuple(r) for r in residents.read(spark, root).collect()] == [("Norway", 1, 31.0)]
 
 
 def test_detail_stores_a_copy_that_lands_later_once(spark):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tidewater.operators.sequence import max_before
+from tidewater.operators.sequence import max_before, number_and_next
 
 # Rows of one key are scanned in buckets of this many microseconds.
 KEY_BUCKET_US = 60 * 1_000_000
@@ -34,9 +34,8 @@ ADDRESS = ["country", "city", "street_name", "street_number"]
 def address_versions(df: DataFrame) -> DataFrame:
     """One row per run of unchanged address per key, with validity bounds.
 
-    The previous row of each key comes from a bucketed ordered scan (no task
-    holds a whole key); only rows that start a run go on to the numbering
-    window, which therefore sees one row per version, not per message.
+    The previous row of each key, and the number and end of each version, come from
+    ordered scans in buckets of time, so no task holds a whole key or all its versions.
     """
     rows = df.withColumn("_o", F.struct("timestamp", "offset", "partition")).withColumn(
         "_v", F.struct("_o", *[F.col(c) for c in ADDRESS]))
@@ -44,12 +43,10 @@ def address_versions(df: DataFrame) -> DataFrame:
     same = F.lit(True)
     for c in ADDRESS:
         same = same & F.col(c).eqNullSafe(F.col(f"_prev.{c}"))
-    starts = prev.where(F.col("_prev").isNull() | ~same)
-    w = Window.partitionBy("key").orderBy("_o")
-    out = starts.select("key", "_o", F.col("timestamp").alias("valid_from"), *ADDRESS)
-    out = out.withColumn("version", F.row_number().over(w).cast("int")).withColumn(
-        "valid_to", F.lead("valid_from").over(w))
-    return out.select("key", "version", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), *ADDRESS)
+    starts = prev.where(F.col("_prev").isNull() | ~same).select("key", "_o", F.col("timestamp").alias("valid_from"), *ADDRESS)
+    day = F.floor(F.unix_micros("valid_from") / 86_400_000_000)
+    out = number_and_next(starts, ["key"], "_o", "valid_from", day, "version", "valid_to")
+    return out.select("key", F.col("version").cast("int").alias("version"), "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), *ADDRESS)
 
 
 SESSION_GAP_US = 30 * 60 * 1_000_000

@@ -31,3 +31,18 @@ def max_before(df: DataFrame, groups: Sequence[str], order: str, value: str, buc
     per = per.withColumn("_prev", F.max("_bmax").over(across)).drop("_bmax")
     joined = b.join(per, [*groups, "_b"], "left")
     return joined.withColumn(out, F.greatest("_in", "_prev")).drop("_b", "_in", "_prev")
+
+
+def number_and_next(df: DataFrame, groups: Sequence[str], order: str, value: str, bucket: Column, number: str, following: str) -> DataFrame:
+    """Add each row's place in its group, from 1, and the ``value`` of the row after it
+    (NULL for the last). ``bucket`` must not fall as ``order`` rises."""
+    b = df.withColumn("_b", bucket)
+    inner = Window.partitionBy(*groups, "_b").orderBy(order)
+    b = b.withColumn("_n", F.row_number().over(inner)).withColumn("_next", F.lead(value).over(inner))
+    per = b.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_size"), F.min_by(value, order).alias("_first"))
+    across = Window.partitionBy(*groups).orderBy("_b")
+    before = F.coalesce(F.sum("_size").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    per = per.select(*groups, "_b", before.alias("_before"), F.lead("_first").over(across).alias("_later"))
+    joined = b.join(per, [*groups, "_b"])
+    return joined.withColumn(number, F.col("_before") + F.col("_n")).withColumn(following, F.coalesce("_next", "_later")).drop(
+        "_b", "_n", "_next", "_before", "_later")

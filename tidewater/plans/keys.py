@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater import paths, sources
 from tidewater.operators import history, identity, records
 from tidewater.plans.tables import messages, table_path
-from tidewater.sinks import keyed, snapshot
+from tidewater.sinks import keyed
+from tidewater.streaming import residents
 
 POS = ["topic", "partition", "offset"]
 
@@ -35,16 +34,13 @@ def latest_profiles(df: DataFrame) -> DataFrame:
     return history.latest_per_key(flat)
 
 
-def keep_latest(spark: SparkSession, stream: DataFrame, run: str, after: Callable[[DataFrame], None] | None = None) -> DataFrame:
+def keep_latest(spark: SparkSession, stream: DataFrame, run: str) -> DataFrame:
     """Runs a stream that upserts the latest profile of each key into the table of
-    ``run``, and returns the table. A newer row replaces an older one, never the
-    reverse. ``after`` gets the table after every micro-batch."""
+    ``run``, and returns the table. A newer row replaces an older one, never the reverse."""
     root = paths.join(run, "profiles")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         keyed.upsert(spark, batch, root, key="key")
-        if after is not None:
-            after(keyed.read_latest(spark, root, key="key"))
 
     q = (latest_profiles(stream).writeStream.outputMode("update").option("checkpointLocation", paths.join(run, "checkpoint"))
          .foreachBatch(write).trigger(availableNow=True).start())
@@ -59,36 +55,54 @@ def latest_profile_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
         "key", "last_timestamp", "messages", "country", "city", "dob_age", "email")
 
 
-def people_by_country(profiles: DataFrame) -> DataFrame:
-    """People and their mean age per country of their latest profile."""
-    return profiles.groupBy("country").agg(F.count(F.lit(1)).alias("people"), F.avg("dob_age").alias("avg_age"))
+def current_people_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People per country as the stream runs, each once, where they live now."""
+    stream = sources.stream_messages(spark, table_path(tables_dir, "user_messages"))
+    return residents.keep_counts(spark, stream, paths.new_run_dir(spark, "current-people"))
 
 
-def current_people_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """People per country as the stream runs, each once, where they live now.
+def addresses(df: DataFrame) -> DataFrame:
+    """Key, place in order and address of messages, batch or stream (keyed, JSON objects only)."""
+    p = records.parse(df.where(F.col("key").isNotNull()), keep=[*POS, "timestamp", "key"], paths=["location"], only_objects=True)
+    return p.select(*POS, records.utf8("key").alias("key"), "timestamp",
+                    F.col("location.country").alias("country"), F.col("location.city").alias("city"),
+                    F.col("location.street.name").alias("street_name"), F.col("location.street.number").alias("street_number"))
 
-    The stream keeps each person's latest profile; the small table per country is
-    replaced after every micro-batch, so who moved no longer counts where they left.
-    """
-    run = paths.new_run_dir(spark, "current-people")
-    root = paths.join(run, "people_by_country")
-    stream = sources.stream_messages(spark, table_path(tables_dir, "user_messages"))
-    keep_latest(spark, stream, run, after=lambda profiles: snapshot.write(spark, people_by_country(profiles), root))
-    return snapshot.read(spark, root)
 
+#: Folders that the addresses seen so far are dealt to, by key.
+ADDRESS_SLOTS = 64
 
-def profile_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Address versions per message key with validity intervals.
 
-    Messages are first cut down to key, order and address; that table is scanned in order.
+def keep_history(spark: SparkSession, stream: DataFrame, run: str) -> DataFrame:
+    """Runs a stream that merges each micro-batch into the address history of ``run``,
+    and returns the history.
+
+    The address of every message is stored by key, since a late one can cut a version in
+    two. A micro-batch reads back and writes only the history of keys that it brings
+    something new for; their current version is closed when the address changes.
     """
-    run = paths.new_run_dir(spark, "address-history")
-    p = records.parse(messages(spark, tables_dir).where(F.col("key").isNotNull()), keep=[*POS, "timestamp", "key"], paths=["location"], only_objects=True)
-    flat = p.select(*POS, records.utf8("key").alias("key"), "timestamp",
-                    F.col("location.country").alias("country"), F.col("location.city").alias("city"),
-                    F.col("location.street.name").alias("street_name"), F.col("location.street.number").alias("street_number"))
-    addresses = paths.materialise(records.dedup_positions(flat), run, "addresses")
-    return paths.materialise(history.address_versions(addresses), run, "versions")
+    seen, history_root = paths.join(run, "addresses"), paths.join(run, "versions")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        slots = F.pmod(F.xxhash64("key"), F.lit(ADDRESS_SLOTS)).cast("int")
+        # The slot comes from the key alone. Copies of a message share its key.
+        scratch = paths.new_run_dir(spark, "address-batch")
+        new = paths.materialise(addresses(batch).withColumn("slot", slots), scratch, "new")
+        keyed.write(spark, new, seen, batch_id, key=POS, slot="slot")
+        touched = new.select("slot", "key").distinct()
+        rows = spark.read.schema(new.schema).parquet(seen).join(touched, ["slot", "key"], "left_semi")
+        keyed.upsert(spark, history.address_versions(rows), history_root, key="key", several=True)
+        paths.remove(spark, scratch)
+
+    q = stream.writeStream.option("checkpointLocation", paths.join(run, "checkpoint")).foreachBatch(merge).trigger(availableNow=True).start()
+    q.awaitTermination()
+    return keyed.read_latest(spark, history_root, key="key", several=True)
+
+
+def profile_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address versions per message key with validity intervals, merged by a stream."""
+    stream = sources.stream_messages(spark, table_path(tables_dir, "user_messages"))
+    return keep_history(spark, stream, paths.new_run_dir(spark, "address-history"))
 
 
 def key_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -94,18 +94,19 @@ def _finish_rewrite(spark: SparkSession, root: str, slot: str) -> None:
     paths.touch(spark, done)
 
 
-def upsert(spark: SparkSession, changed: DataFrame, root: str, key: str, merge_after: int = MERGE_AFTER) -> None:
+def upsert(spark: SparkSession, changed: DataFrame, root: str, key: str, merge_after: int = MERGE_AFTER, several: bool = False) -> None:
     """Store the changed rows, and only those, as the table's newest change.
 
-    After ``merge_after`` changes the table is merged into one row per key. The merged
-    table becomes visible whole, with its commit marker, and readers add only the
+    A key has one row, or ``several``, all of which are in the change then. After
+    ``merge_after`` changes the table is merged into the newest rows of each key. The
+    merged table becomes visible whole, with its commit marker, and readers add only the
     changes after it. So reading costs the table's size, not its history. Merged
     changes go one merge later, since a reader may still be at them.
     """
     number = snapshot.write(spark, changed, root, keep=None)
     merged = snapshot.newest(spark, _merged(root))
     if number - (-1 if merged is None else merged) >= merge_after:
-        snapshot.write(spark, read_latest(spark, root, key), _merged(root), keep=2, number=number)
+        snapshot.write(spark, read_latest(spark, root, key, several), _merged(root), keep=2, number=number)
         if merged is not None:
             snapshot.discard(spark, root, before=merged)
 
@@ -114,8 +115,9 @@ def _merged(root: str) -> str:
     return root.rstrip("/") + "-merged"
 
 
-def read_latest(spark: SparkSession, root: str, key: str) -> DataFrame:
-    """The newest row of every key, from the merged table and the changes after it."""
+def read_latest(spark: SparkSession, root: str, key: str, several: bool = False) -> DataFrame:
+    """The newest row of every key, or its ``several`` rows, from the merged table and
+    the changes after it."""
     merged = snapshot.newest(spark, _merged(root))
     changes = snapshot.finished_after(spark, root, -1 if merged is None else merged)
     if merged is None and not changes:
@@ -123,5 +125,7 @@ def read_latest(spark: SparkSession, root: str, key: str) -> DataFrame:
     parts = [spark.read.option("basePath", base).parquet(*[snapshot.folder(base, n) for n in numbers])
              for base, numbers in ((_merged(root), [] if merged is None else [merged]), (root, changes)) if numbers]
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if several:
+        return rows.join(rows.groupBy(key).agg(F.max("snapshot").alias("snapshot")), [key, "snapshot"], "left_semi").drop("snapshot")
     rest = F.struct(*[c for c in rows.columns if c not in (key, "snapshot")])
     return rows.groupBy(key).agg(F.max_by(rest, "snapshot").alias("_row")).select(key, "_row.*")

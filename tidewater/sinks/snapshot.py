@@ -12,6 +12,7 @@ left to the retention rules of the store.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +33,10 @@ def _numbers(spark: SparkSession, root: str) -> list[int]:
     return [int(d.removeprefix(_PREFIX)) for d in paths.list_dirs(spark, root) if d.startswith(_PREFIX)]
 
 
-def newest(spark: SparkSession, root: str) -> int | None:
-    """The number of the newest finished snapshot; older ones aren't looked at."""
-    return next((n for n in reversed(_numbers(spark, root)) if paths.exists(spark, paths.join(folder(root, n), "_SUCCESS"))), None)
+def newest(spark: SparkSession, root: str, below: float = math.inf) -> int | None:
+    """The number of the newest finished snapshot (``below`` a number); older ones
+    aren't looked at."""
+    return next((n for n in reversed(_numbers(spark, root)) if n < below and paths.exists(spark, paths.join(folder(root, n), "_SUCCESS"))), None)
 
 
 def finished_after(spark: SparkSession, root: str, number: int) -> list[int]:
@@ -50,7 +52,8 @@ def write(spark: SparkSession, df: DataFrame, root: str, keep: int | None = 3, n
         number = 0 if last is None else last + 1
     df.write.mode("overwrite").parquet(folder(root, number))
     mine = _written[root]
-    mine.append(number)
+    if number not in mine:
+        mine.append(number)
     if keep is not None:
         discard(spark, root, before=mine[-keep] if len(mine) >= keep else -1)
     return number
