@@ -11,7 +11,7 @@ from tidewater.settings import Settings
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """The landed message log at ``path`` (Parquet in the envelope layout)."""
-    return spark.read.schema(ENVELOPE).parquet(path)
+    return spark.read.schema(ENVELOPE).parquet(path).select(*ENVELOPE.names)
 
 
 def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -19,7 +19,7 @@ def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_path(spark, path))
+    return reader.parquet(stream_path(spark, path)).select(*ENVELOPE.names)
 
 
 def kafka_options(settings: Settings) -> dict[str, str]:
