@@ -13,7 +13,7 @@ import pandas as pd
 
 from tests.conftest import data_root
 from tidewater import sources
-from tidewater.operators import records as R
+from tidewater.operators import quality, records as R
 from tidewater.plans import records, summaries
 from tidewater.schemas import ENVELOPE
 from tidewater.settings import Settings
@@ -165,3 +165,17 @@ def test_a_filter_does_not_repeat_the_parse(spark):
         plan = job(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
         lines = [line for line in plan.splitlines() if "from_json" in line]
         assert len(lines) == 1 and "Filter" not in lines[0], plan
+
+
+def test_unified_profiles_tell_json_types_apart(spark):
+    # Made-up members: the same characters as text, as a number and as an array or object.
+    cases = [('"[5]"', '"1.5"', "5", 1.5), ("[5]", '"1e1"', None, None), ('{"a":1}', "1e1", None, 10.0), ('"{7}"', "2", "7", 2.0), ("true", "[1]", None, None),
+             ("12345678901234567890123", '"+1"', "12345678901234567890123", None)]
+    rows = [(None, f'{{"phone":{p},"coordinates":{{"latitude":{lat},"longitude":0}}}}'.encode(), "users", 0, i, None, 0) for i, (p, lat, _, _) in enumerate(cases)]
+    got = R.unify(spark.createDataFrame(rows, ENVELOPE)).orderBy("offset").select("phone", "latitude").collect()
+    assert [tuple(r) for r in got] == [(p, lat) for _, _, p, lat in cases]
+
+
+def test_undeclared_paths_beside_very_long_numbers(spark):
+    rows = [(None, ('{"extra":' + "9" * 5000 + "}").encode(), "users", 0, 0, None, 0)]
+    assert [tuple(r) for r in quality.undeclared_paths(spark.createDataFrame(rows, ENVELOPE)).collect()] == [("extra", 1)]

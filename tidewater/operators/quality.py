@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import add
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F, types as T
@@ -40,7 +42,8 @@ def leaf_type_counts(df: DataFrame, schema: T.StructType = PROFILE, record: Sequ
     typed reader drops because their JSON type does not fit.
 
     Every leaf is listed, at zero if no record holds it: the counts are one
-    aggregate over all records, turned into a row per leaf. Rows that are equal in
+    aggregate over all records, turned into a row per leaf. A record's leaves are packed
+    into the bits of two numbers (up to 31 leaves). Rows that are equal in
     the columns of ``record`` are copies and count once.
     """
     text = utf8("value")
@@ -52,10 +55,12 @@ def leaf_type_counts(df: DataFrame, schema: T.StructType = PROFILE, record: Sequ
             typed, raw = typed.getField(name), raw.getField(name)
         present.append(raw.isNotNull())
         lost.append(raw.isNotNull() & typed.isNull())
-    flags = both.select(*record, F.array(*present).alias("present"), F.array(*lost).alias("lost"))
+    bits = lambda flags: reduce(add, (F.when(f, 1 << i).otherwise(0) for i, f in enumerate(flags)))
+    flags = both.select(*record, bits(present).alias("present"), bits(lost).alias("lost"))
     if record:
         flags = flags.dropDuplicates([*record])
-    counts = [F.struct(F.lit(".".join(path)).alias("leaf"), F.count_if(F.col("present")[i]).alias("present"), F.count_if(F.col("lost")[i]).alias("mistyped"))
+    held = lambda column, i: F.count_if(F.col(column).bitwiseAND(1 << i) != 0)
+    counts = [F.struct(F.lit(".".join(path)).alias("leaf"), held("present", i).alias("present"), held("lost", i).alias("mistyped"))
               for i, (path, _) in enumerate(leaves(schema))]
     return flags.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
@@ -84,7 +89,7 @@ def undeclared_paths(df: DataFrame, schema: T.StructType = PROFILE) -> DataFrame
     def paths_of(text: str) -> list[str]:
         found: set[str] = set()
         try:
-            obj = json.loads(text)
+            obj = json.loads(text, parse_int=str, parse_float=str)  # numbers of any length
         except ValueError:
             return []
         if isinstance(obj, dict):

@@ -108,21 +108,28 @@ def dedup_positions(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["topic", "partition", "offset"])
 
 
-#: What the declared schema loses of a profile: the uuid, and phone numbers and
-#: coordinates written as text or found in the location.
-_PAIR = T.StructType([T.StructField("latitude", T.StringType()), T.StructField("longitude", T.StringType())])
-_LOST = T.StructType([
-    T.StructField("login", T.StructType([T.StructField("uuid", T.StringType())])), T.StructField("phone", T.StringType()),
-    T.StructField("coordinates", _PAIR), T.StructField("location", T.StructType([T.StructField("coordinates", _PAIR)]))])
+def _pair(kind: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField("latitude", kind), T.StructField("longitude", kind)])
 
 
-def _degrees(text: Column) -> Column:
-    """A JSON number, or text in plain decimal form, as a number; else NULL."""
-    return F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"), text.try_cast("double"))
+def _with_pairs(kind: T.DataType) -> T.StructType:
+    """Coordinates at the top level and in the location, read as ``kind``."""
+    return T.StructType([T.StructField("coordinates", _pair(kind)), T.StructField("location", T.StructType([T.StructField("coordinates", _pair(kind))]))])
 
 
-def _valid_pair(pair: Column) -> Column:
-    lat, lon = _degrees(pair.getField("latitude")), _degrees(pair.getField("longitude"))
+#: What the declared schema loses of a profile, as text: the uuid, phone numbers and coordinates.
+_TEXTS = T.StructType([T.StructField("login", T.StructType([T.StructField("uuid", T.StringType())])), T.StructField("phone", T.StringType()),
+                       *_with_pairs(T.StringType()).fields])
+_PHONE = T.StructType([T.StructField("phone", T.VariantType())])
+
+
+def _valid_pair(numbers: Column, texts: Column) -> Column:
+    """A pair within its bounds. Each member is a JSON number or text in plain decimal form."""
+    def degrees(name: str) -> Column:
+        text = texts.getField(name)
+        return F.coalesce(numbers.getField(name), F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), text.try_cast("double")))
+
+    lat, lon = degrees("latitude"), degrees("longitude")
     return F.when(lat.between(-90, 90) & lon.between(-180, 180), F.struct(lat.alias("latitude"), lon.alias("longitude")))
 
 
@@ -133,11 +140,14 @@ def unify(df: DataFrame) -> DataFrame:
     valid pair there, from the location. Values that aren't JSON objects are left out.
     """
     position, text = ["topic", "partition", "offset"], utf8("value")
-    both = compute_once(df, position, J.parse(text).alias("p"), J.parse(text, _LOST).alias("more")).where("p is not null")
-    digits = F.regexp_replace("more.phone", "[^0-9]", "")
-    at = F.coalesce(_valid_pair(F.col("more.coordinates")), _valid_pair(F.col("more.location.coordinates")))
-    own = {"phone": F.when(digits != "", digits), "coordinates_latitude": F.col("at.latitude"), "coordinates_longitude": F.col("at.longitude")}
-    both = both.withColumn("at", at)
+    both = compute_once(df, [*position, "value"], J.parse(text).alias("p"), J.parse(text, _TEXTS).alias("more"),
+                        J.parse(text, _with_pairs(T.DoubleType())).alias("number")).where("p is not null")
+    # A text may look like an array or object. Only such rows are read once more.
+    written = F.schema_of_variant(J.parse(text, _PHONE).getField("phone")) == "STRING"
+    phone = F.when(~F.col("more.phone").rlike(r"^[\[{]") | written, F.regexp_replace("more.phone", "[^0-9]", ""))
+    at = F.coalesce(*[_valid_pair(F.col(f"number.{path}"), F.col(f"more.{path}")) for path in ("coordinates", "location.coordinates")])
+    both = both.withColumn("at", at).withColumn("digits", phone)
+    own = {"phone": F.when(F.col("digits") != "", F.col("digits")), "coordinates_latitude": F.col("at.latitude"), "coordinates_longitude": F.col("at.longitude")}
     fields = []
     for path, _ in leaves(PROFILE):
         name = leaf_name(path)

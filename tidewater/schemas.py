@@ -56,7 +56,7 @@ PROFILE = _struct(
 SUMMARY_CONTRACT = _struct(("country", _S), ("user_count", _I), ("avg_age", _D))
 
 # JSON reader options. Single-quoted text is not JSON, so it must not parse.
-JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": str(2**31 - 1), "mode": "PERMISSIVE"}
 
 
 def leaves(schema: T.StructType, prefix: tuple[str, ...] = ()) -> list[tuple[tuple[str, ...], T.DataType]]:
