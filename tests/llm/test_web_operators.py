@@ -54,6 +54,19 @@ def test_main_text_in_elements_named_like_asides():
     assert html.main_text(f"<nav>{body}</nav>") == ""
 
 
+def test_long_asides_never_replace_a_short_article():
+    body = "Much text stands in this paragraph, so that it makes a surge in the distribution of text over lines."
+    much = f"<p>{body}</p>" * 10
+    asides = [f"<footer>{much}</footer>", f'<div class="cookie-notice">{much}</div>', f'<section id="comments"><article class="comment">{much}</article></section>',
+              f"<aside>{much}</aside>", f'<div class="widget sidebar">{much}</div>', f"<nav>{much}</nav>", f'<div role="contentinfo">{much}</div>', f"<form>{much}</form>",
+              f'<ul class="comments-list">{much}</ul>', f'<div class="page-footer">{much}</div>']
+    for text in (f"<article><p>{body}</p></article>", f"<div><p>{body}</p></div>", "<article>Short.</article>", "<p>Short.</p>", f'<div class="has-comments"><p>{body}</p></div>'):
+        for aside in [*asides, "".join(asides)]:
+            alone = html.main_text(text)
+            assert alone and html.main_text(text + aside) == html.main_text(f"<body>{aside}{text}</body>") == alone, (text, aside[:40])
+    assert html.main_text(f"<footer>{much}</footer>") == ""
+
+
 def test_main_text_needs_no_article_element(sf01):
     pages = pq.read_table(f"{sf01}/pages.parquet", columns=["html"])["html"].to_pylist()
     for page in pages:

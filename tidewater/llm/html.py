@@ -21,7 +21,7 @@ from pyspark.sql import Column, functions as F
 #: Lines in a window, and the text it must hold for a surge outside an article element.
 WINDOW, SURGE = 3, 86
 
-#: How many times the window sums around it an element named like an aside must reach to be none.
+#: How many times the window sums around it an element described by its asides must reach to be none.
 TOWERS = 3
 
 _MARKUP = re.compile(
@@ -34,17 +34,30 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that end where the next of their kind starts.
 UNCLOSED = frozenset("li dt dd tr td th option".split())
 ASIDE = frozenset("nav footer aside form menu dialog button header".split())
+_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _ASIDE_NAME = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|menu|modal|nav|navbar|navigation"""
+    r"""(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|menu|modal|nav|navbar|navigation"""
     r"""|newsletter|notice|popup|promo\w*|related|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])""", re.I)
+#: Names such as has-sidebar or search-page say what an element has or is for, not that it is an aside.
+_DESCRIBES = re.compile(r"^(?:has|hide|is|no|show|with|without)[-_]|[-_](?:layout|page|template)$", re.I)
+
+#: How surely an element is an aside: its name describes it, names it, or its tag says so.
+DESCRIBED, NAMED, TAGGED = 1, 2, 3
 
 
 class Aside(NamedTuple):
     """An element that may be a menu, an advert, comments or the like."""
 
     parent: int
-    #: Whether its tag says so; a class, id or role is weaker evidence.
-    tagged: bool
+    sure: int
+
+
+def _named_aside(attributes: str) -> int:
+    """DESCRIBED or NAMED if a class, id or role of the element is like an aside's, else 0."""
+    if not _ASIDE_NAME.search(attributes):
+        return 0
+    names = [name for found in _NAMES.findall(attributes) for name in "".join(found).split() if _ASIDE_NAME.search(name)]
+    return max((DESCRIBED if _DESCRIBES.search(name) else NAMED for name in names), default=0)
 
 
 def lines(page: str) -> tuple[list[tuple[str, int, int, int]], list[Aside]]:
@@ -55,7 +68,7 @@ def lines(page: str) -> tuple[list[tuple[str, int, int, int]], list[Aside]]:
     the innermost one's place in the list, whose first entry is the page itself.
     """
     found: list[tuple[str, int, int, int]] = []
-    asides = [Aside(0, False)]
+    asides = [Aside(0, 0)]
     # Open elements with the aside around each, and how many there are of each name.
     opened: list[tuple[str, int]] = []
     count: Counter[str] = Counter()
@@ -104,10 +117,12 @@ def lines(page: str) -> tuple[list[tuple[str, int, int, int]], list[Aside]]:
                 close()
             opened.append((name, aside))
             count[name] += 1
-            tagged = name in ASIDE and not (name == "header" and depth)
-            if name not in ARTICLE and name not in ("body", "html") and (tagged or _ASIDE_NAME.search(m["rest"])):
-                asides.append(Aside(aside, tagged))
-                aside = len(asides) - 1
+            if name not in ARTICLE and name not in ("body", "html"):
+                # A form may hold the whole page.
+                sure = (NAMED if name == "form" else TAGGED) if name in ASIDE and not (name == "header" and depth) else _named_aside(m["rest"])
+                if sure:
+                    asides.append(Aside(aside, sure))
+                    aside = len(asides) - 1
     text.append(page[at:])
     flush()
     return found, asides
@@ -126,9 +141,11 @@ def _peaks(blocks: list[tuple[str, int, int, int]], count: int) -> list[int]:
 def without_asides(page: str) -> list[tuple[str, int, int]]:
     """(text, characters outside links, article) of the lines outside asides.
 
-    An element that looks like an aside is none if its text towers over the text
-    around it, as in a wrapper named after its sidebar, or if it holds the page's
-    only article element. Those with the most text are judged first.
+    An element that is described by its asides, such as a wrapper that has a sidebar,
+    is none if its text towers over the text around it or if it holds the page's only
+    article element. One that is named or tagged as an aside stays one, however much
+    text it has, as long as there is other text: only then may it be an odd wrapper, or
+    a menu that was never closed before the article. Those with the most text come first.
     """
     blocks, asides = lines(page)
     own = _peaks(blocks, len(asides))
@@ -146,12 +163,19 @@ def without_asides(page: str) -> list[tuple[str, int, int]]:
     newest = 0
     while True:
         for i in inner[newest]:
-            heappush(waiting, (not articles[i], -peaks[i], i))
+            heappush(waiting, (asides[i].sure, not articles[i], -peaks[i], i))
         while waiting:
-            newest = heappop(waiting)[2]
-            # Any text in an article element counts as a surge.
-            least = max(peak, SURGE if article or asides[newest].tagged else SURGE // TOWERS if peak else 0)
-            if peaks[newest] > TOWERS * least or articles[newest] and not article and TOWERS * peaks[newest] >= peak:
+            sure, *_, newest = heappop(waiting)
+            only_article = articles[newest] and not article
+            if sure == TAGGED:
+                none = only_article and peak < SURGE
+            elif sure == NAMED:
+                none = not peak and (only_article or not article and peaks[newest] > TOWERS * SURGE)
+            else:
+                # Any text in an article element counts as a surge.
+                least = max(peak, SURGE if article else SURGE // TOWERS if peak else 0)
+                none = peaks[newest] > TOWERS * least or only_article and TOWERS * peaks[newest] >= peak
+            if none:
                 break
         else:
             return [(t, n, a) for t, n, a, aside in blocks if aside in kept]
