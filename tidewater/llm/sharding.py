@@ -73,7 +73,7 @@ def number_rows(rows: DataFrame, by: str) -> DataFrame:
     before = F.sum("__size").over(Window.partitionBy(by).orderBy("__bucket")) - F.col("__size")
     starts = sizes.select(by, "__bucket", before.alias("__start"))
     inside = F.sum("__n").over(Window.partitionBy(by, "__bucket").orderBy(*columns).rowsBetween(Window.unboundedPreceding, -1))
-    placed = same.withColumn("__inside", F.coalesce(inside, F.lit(0))).join(F.broadcast(starts) if buckets <= 1000 else starts, [by, "__bucket"])
+    placed = same.withColumn("__inside", F.coalesce(inside, F.lit(0))).join(starts, [by, "__bucket"])
     first = F.col("__start") + F.col("__inside")
     return placed.select(*columns, F.explode(F.sequence(first, first + F.col("__n") - 1)).alias("slot"))
 
