@@ -18,6 +18,7 @@ from tidewater.schemas import ENVELOPE
 from tidewater.settings import OUTPUTS, Settings
 from tidewater.sinks import keyed
 from tidewater.sources.progress import EARLIEST, LATEST
+from tidewater.streaming import completeness, sketches
 from tidewater.streaming.outputs import AVAILABLE_NOW, Locations, read_output, run_outputs, summary_of
 
 # Landed envelope rows with the day of their folder.
@@ -278,3 +279,16 @@ def key_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = sources.stream_messages(spark, table_path(tables_dir, "user_messages"))
     out = _complete_run(spark, key_sessions_stream(stream), "key-sessions")
     return out.select(records.utf8("key").alias("key_text"), "session_start", "session_end", "messages")
+
+
+def active_people_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People active per day, week and four weeks, and their median age, from stored
+    hourly summaries."""
+    stream = sources.stream_messages(spark, table_path(tables_dir, "user_messages"))
+    return sketches.rolling(sketches.keep_summaries(spark, stream, paths.new_run_dir(spark, "active-people")))
+
+
+def log_completeness_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is missing from each topic partition of the landed log, kept by a stream."""
+    stream = sources.stream_messages(spark, table_path(tables_dir, "user_messages"))
+    return completeness.keep_ranges(spark, stream, paths.new_run_dir(spark, "completeness"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -94,16 +95,17 @@ def _finish_rewrite(spark: SparkSession, root: str, slot: str) -> None:
     paths.touch(spark, done)
 
 
-def upsert(spark: SparkSession, changed: DataFrame, root: str, key: str, merge_after: int = MERGE_AFTER, several: bool = False) -> None:
+def upsert(spark: SparkSession, changed: DataFrame, root: str, key: str, merge_after: int = MERGE_AFTER, several: bool = False, number: int | None = None) -> None:
     """Store the changed rows, and only those, as the table's newest change.
 
-    A key has one row, or ``several``, all of which are in the change then. After
-    ``merge_after`` changes the table is merged into the newest rows of each key. The
+    A key has one row, or ``several``, all of which are in the change then. ``number``
+    orders the changes, by default by arrival; a change of the same number is replaced.
+    After ``merge_after`` changes the table is merged into the newest rows of each key. The
     merged table becomes visible whole, with its commit marker, and readers add only the
     changes after it. So reading costs the table's size, not its history. Merged
     changes go one merge later, since a reader may still be at them.
     """
-    number = snapshot.write(spark, changed, root, keep=None)
+    number = snapshot.write(spark, changed, root, keep=None, number=number)
     merged = snapshot.newest(spark, _merged(root))
     if number - (-1 if merged is None else merged) >= merge_after:
         snapshot.write(spark, read_latest(spark, root, key, several), _merged(root), keep=2, number=number)
@@ -115,11 +117,16 @@ def _merged(root: str) -> str:
     return root.rstrip("/") + "-merged"
 
 
-def read_latest(spark: SparkSession, root: str, key: str, several: bool = False) -> DataFrame:
+def has_changes(spark: SparkSession, root: str, below: float = math.inf) -> bool:
+    """Whether anything was stored, ``below`` a change."""
+    return snapshot.newest(spark, root, below) is not None or snapshot.newest(spark, _merged(root), below) is not None
+
+
+def read_latest(spark: SparkSession, root: str, key: str, several: bool = False, below: float = math.inf) -> DataFrame:
     """The newest row of every key, or its ``several`` rows, from the merged table and
-    the changes after it."""
-    merged = snapshot.newest(spark, _merged(root))
-    changes = snapshot.finished_after(spark, root, -1 if merged is None else merged)
+    the changes after it; ``below`` a change, the table as it was before that."""
+    merged = snapshot.newest(spark, _merged(root), below)
+    changes = [n for n in snapshot.finished_after(spark, root, -1 if merged is None else merged) if n < below]
     if merged is None and not changes:
         raise FileNotFoundError(f"no finished change under {root}")
     parts = [spark.read.option("basePath", base).parquet(*[snapshot.folder(base, n) for n in numbers])
