@@ -46,3 +46,20 @@ def number_and_next(df: DataFrame, groups: Sequence[str], order: str, value: str
     joined = b.join(per, [*groups, "_b"])
     return joined.withColumn(number, F.col("_before") + F.col("_n")).withColumn(following, F.coalesce("_next", "_later")).drop(
         "_b", "_n", "_next", "_before", "_later")
+
+
+def first_sent_after(fetched: DataFrame, sent: DataFrame) -> DataFrame:
+    """``fetched`` (key, fetched_at and more) with ``sent_at``: the first time in ``sent``
+    (key, sent_at) at which its key was sent then or later, or NULL.
+
+    Both sides of a key are put in one order, the latest first, so the nearest row before
+    a fetch is the first one sent after it. The scan is cut into minutes, so a key with
+    a third of the rows is not held in one task.
+    """
+    back = lambda t: -F.unix_micros(F.col(t))
+    sends = sent.where("key is not null and sent_at is not null").select("key", back("sent_at").alias("at"), F.lit(0).alias("kind"), back("sent_at").alias("sent"))
+    asks = fetched.where("fetched_at is not null").select("key", back("fetched_at").alias("at"), F.lit(1).alias("kind"), F.lit(None).cast("long").alias("sent"))
+    rows = sends.union(asks).distinct().withColumn("order", F.struct("at", "kind"))
+    found = max_before(rows, ["key"], "order", "sent", F.floor(F.col("at") / 60_000_000), "found").where("kind = 1")
+    found = found.select("key", F.timestamp_micros(-F.col("at")).alias("fetched_at"), F.timestamp_micros(-F.col("found")).alias("sent_at"))
+    return fetched.join(found, ["key", "fetched_at"], "left")

@@ -18,7 +18,7 @@ from tidewater.schemas import ENVELOPE
 from tidewater.settings import OUTPUTS, Settings
 from tidewater.sinks import keyed
 from tidewater.sources.progress import EARLIEST, LATEST
-from tidewater.streaming import completeness, sketches
+from tidewater.streaming import completeness, deliveries, sketches
 from tidewater.streaming.outputs import AVAILABLE_NOW, Locations, read_output, run_outputs, summary_of
 
 # Landed envelope rows with the day of their folder.
@@ -292,3 +292,10 @@ def log_completeness_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is missing from each topic partition of the landed log, kept by a stream."""
     stream = sources.stream_messages(spark, table_path(tables_dir, "user_messages"))
     return completeness.keep_ranges(spark, stream, paths.new_run_dir(spark, "completeness"))
+
+
+def delivery_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each fetched profile reached the message log within a day, followed by streams."""
+    responses = sources.stream_responses(spark, table_path(tables_dir, "response_batches"))
+    messages = sources.stream_messages(spark, table_path(tables_dir, "user_messages"))
+    return deliveries.follow(spark, responses, messages, paths.new_run_dir(spark, "deliveries"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tidewater import paths
 from tidewater.sinks import snapshot
@@ -47,6 +47,14 @@ def write(spark: SparkSession, df: DataFrame, root: str, batch_id: int, key: Seq
     _replace(rows, root, slot)
 
 
+def read_slots(spark: SparkSession, slots: DataFrame, root: str, slot: str, schema: T.StructType) -> DataFrame:
+    """Stored rows of the ``slots`` (a column of that name) alone."""
+    folders = _slots(spark, root, slots, slot)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders).select(*schema.names)
+
+
 def _replace(rows: DataFrame, root: str, slot: str) -> None:
     """Replace the folders that ``rows`` name; all others stay as they are."""
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(slot, *_FOLDERS).parquet(root)
