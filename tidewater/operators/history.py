@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tidewater.operators.sequence import max_before, number_and_next
@@ -15,17 +17,14 @@ def _key_bucket() -> F.Column:
     return F.floor(us / KEY_BUCKET_US)
 
 
-def latest_per_key(df: DataFrame) -> DataFrame:
+def latest_per_key(df: DataFrame, fields: Sequence[str] = ("country", "city", "dob_age", "email")) -> DataFrame:
     """Latest row per key by (timestamp, offset, partition), with the row
     count. One aggregate with max_by, merged partially before the shuffle,
     so a key with millions of rows costs one partial row per task."""
-    order = F.struct("timestamp", "offset", "partition")
-    latest = F.struct("timestamp", "offset", "partition", "country", "city", "dob_age", "email")
+    order = ["timestamp", "offset", "partition"]
     return df.groupBy("key").agg(
-        F.count(F.lit(1)).alias("messages"), F.max_by(latest, order).alias("_l")
-    ).select("key", F.col("_l.timestamp").alias("last_timestamp"), F.col("_l.offset").alias("last_offset"),
-             F.col("_l.partition").alias("last_partition"), "messages", F.col("_l.country").alias("country"),
-             F.col("_l.city").alias("city"), F.col("_l.dob_age").alias("dob_age"), F.col("_l.email").alias("email"))
+        F.count(F.lit(1)).alias("messages"), F.max_by(F.struct(*order, *fields), F.struct(*order)).alias("_l")
+    ).select("key", *[F.col(f"_l.{o}").alias(f"last_{o}") for o in order], "messages", *[F.col(f"_l.{f}").alias(f) for f in fields])
 
 
 ADDRESS = ["country", "city", "street_name", "street_number"]

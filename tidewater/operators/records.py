@@ -133,13 +133,14 @@ def _valid_pair(numbers: Column, texts: Column) -> Column:
     return F.when(lat.between(-90, 90) & lon.between(-180, 180), F.struct(lat.alias("latitude"), lon.alias("longitude")))
 
 
-def unify(df: DataFrame) -> DataFrame:
+def unify(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One clean profile per record, whichever shape its JSON has.
 
     Phone numbers become digits; coordinates come from the top level or, without a
     valid pair there, from the location. Values that aren't JSON objects are left out.
+    ``keep`` names more columns to carry along.
     """
-    position, text = ["topic", "partition", "offset"], utf8("value")
+    position, text = ["topic", "partition", "offset", *keep], utf8("value")
     both = compute_once(df, [*position, "value"], J.parse(text).alias("p"), J.parse(text, _TEXTS).alias("more"),
                         J.parse(text, _with_pairs(T.DoubleType())).alias("number")).where("p is not null")
     # A text may look like an array or object. Only such rows are read once more.
