@@ -43,7 +43,7 @@ def write(spark: SparkSession, df: DataFrame, root: str, batch_id: int, key: Seq
     if folders := _slots(spark, root, df, slot):
         stored = spark.read.schema(rows.schema).option("basePath", root).parquet(*folders)
         others = stored.where((F.col("run") != run) | (F.col("batch") != batch_id))
-        rows = rows.join(others.select(*key), [*key], "left_anti")
+        rows = rows.join(others.select(*key), [*key], "left_anti").select(*rows.columns)
     _replace(rows, root, slot)
 
 
@@ -84,7 +84,7 @@ def erase(spark: SparkSession, gone: DataFrame, root: str, key: str, slot: str)
     hit = paths.materialise(hit, paths.new_run_dir(spark, "erased"), "folders")
     if hit.isEmpty():
         return
-    kept = stored.join(hit, place, "left_semi").join(gone, key, "left_anti")
+    kept = stored.join(hit, place, "left_semi").join(gone, key, "left_anti").select(*stored.columns)
     empty = hit.join(kept.select(*place).distinct(), place, "left_anti")
     snapshot.write(spark, kept.unionByName(empty, allowMissingColumns=True), _rewrites(root), keep=1)
     _finish_rewrite(spark, root, slot)
