@@ -4,9 +4,15 @@ row by row on small tables."""
 from __future__ import annotations
 
 import json
+import os
+import unicodedata
+
+import pyarrow.parquet as pq
 
 from tidewater.schemas import PROFILE, leaves
 
+NAMES = ["_".join(path) for path, _ in leaves(PROFILE)]
+
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -59,3 +65,15 @@ def flat(text):
     for path, dt in leaves(PROFILE):
         out.append(None if obj is None else leaf(obj, path, dt.simpleString()))
     return out
+
+
+def fold(country):
+    """A country name without its spelling: composed, trimmed, in lower case."""
+    return (unicodedata.normalize("NFC", country).strip().lower() or None) if country else None
+
+
+def log_rows(tables_dir):
+    """The message log with each value as text and its declared leaves."""
+    rows = pq.read_table(os.path.join(tables_dir, "user_messages.parquet")).to_pylist()
+    text = lambda v: None if v is None else v.decode(errors="replace")
+    return [{**r, "text": text(r["value"]), **dict(zip(NAMES, flat(text(r["value"]))))} for r in rows]

@@ -6,29 +6,18 @@ import datetime
 import json
 import os
 import re
-import unicodedata
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.brute import as_object, flat
+from tests.brute import NAMES, as_object, flat, fold, log_rows
 from tests.conftest import data_root
 from tidewater.plans import people
-from tidewater.schemas import PROFILE, leaves
-
-NAMES = ["_".join(path) for path, _ in leaves(PROFILE)]
-
-
-def fold(country):
-    return (unicodedata.normalize("NFC", country).strip().lower() or None) if country else None
-
 
 @pytest.fixture(scope="module")
 def log():
-    rows = pq.read_table(os.path.join(data_root(), "sf0.01", "user_messages.parquet")).to_pylist()
-    text = lambda v: None if v is None else v.decode(errors="replace")
-    return [{**r, "text": text(r["value"]), **dict(zip(NAMES, flat(text(r["value"]))))} for r in rows]
+    return log_rows(os.path.join(data_root(), "sf0.01"))
 
 
 def test_moves_by_day(spark, log):
