@@ -70,7 +70,7 @@ def addresses(df: DataFrame) -> DataFrame:
 
 
 #: Folders that the addresses seen so far are dealt to, by key.
-ADDRESS_SLOTS = 64
+ADDRESS_SLOTS = 16
 
 
 def keep_history(spark: SparkSession, stream: DataFrame, run: str) -> DataFrame:

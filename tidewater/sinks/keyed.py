@@ -25,6 +25,8 @@ def current_run(spark: SparkSession) -> str:
 
 def _slots(spark: SparkSession, root: str, rows: DataFrame, slot: str) -> list[str]:
     """Existing folders of the slots that ``rows`` fall in. A slot covers many rows."""
+    if not paths.exists(spark, root):
+        return []
     found = [paths.join(root, f"{slot}={r[0]}") for r in rows.select(F.col(slot).cast("string")).distinct().collect()]
     return [f for f in found if paths.exists(spark, f)]
 
@@ -74,7 +76,7 @@ def erase(spark: SparkSession, gone: DataFrame, root: str, key: str, slot: str)
     which ``read`` skips. Erasing again finds nothing and changes nothing.
     """
     _finish_rewrite(spark, root, slot)
-    folders = _slots(spark, root, gone, slot) if paths.exists(spark, root) else []
+    folders = _slots(spark, root, gone, slot)
     if not folders:
         return
     place = [slot, *_FOLDERS]
