@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from tidewater.llm import repeats
@@ -79,3 +82,20 @@ def test_texts_longer_than_a_block(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_memory_of_a_task():
+    """Anchors are filed, and those of a usual bucket compared, in little memory."""
+    draw = np.random.default_rng(1)
+    texts = [draw.integers(97, 123, 1 << 14, np.uint8).tobytes().decode() for _ in range(repeats.BUCKET_BYTES >> 14)]
+    batch = pd.DataFrame({"id": range(len(texts)), "name": range(len(texts)), "text": texts})
+    tracemalloc.start()
+    try:
+        filed = pd.concat(repeats._file(50, 1)([batch]))
+        filing = tracemalloc.get_traced_memory()[1]
+        tracemalloc.reset_peak()
+        repeats._compare(50)(filed)
+        comparing = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert filing < 80e6 and comparing < 120e6

@@ -29,13 +29,16 @@ from pyspark.sql import DataFrame, functions as F
 
 from tidewater import paths
 
-#: Bytes hashed at a time; longer texts are filed in parts.
-BLOCK = 1 << 20
+#: Bytes hashed at a time, in about a hundred times this memory; longer texts are
+#: filed in parts.
+BLOCK = 1 << 18
+#: Bytes of text whose anchors are held until they are filed.
+FILED_BYTES = 4 << 20
 #: Bytes of text per task that compares anchors.
-BUCKET_BYTES = 32 << 20
-#: Anchors compared in one task at most. A bucket with more holds very common
-#: passages, and is compared by joins that spread them.
-TASK_ANCHORS = 4_000_000
+BUCKET_BYTES = 8 << 20
+#: Anchors compared in one task at most, twice the usual number. A bucket with more
+#: holds very common passages, and is compared by joins that spread them.
+TASK_ANCHORS = 1_000_000
 
 LAST = np.iinfo(np.int64).max
 
@@ -86,7 +89,7 @@ def anchors(buffer: np.ndarray, sizes: np.ndarray, width: int) -> tuple[np.ndarr
 
 def _anchored(batch: pd.DataFrame, width: int) -> Iterator[tuple[np.ndarray, ...]]:
     """(row, at, first, last, gram, around) of the anchors of a batch of texts,
-    some BLOCKs of text at a time."""
+    FILED_BYTES of text at a time."""
     found, waiting, held = [], [], 0
 
     def flush():
@@ -103,7 +106,7 @@ def _anchored(batch: pd.DataFrame, width: int) -> Iterator[tuple[np.ndarray, ...
             if held >= BLOCK:
                 flush()
                 waiting, held = [], 0
-                if len(found) == 16:
+                if len(found) * BLOCK >= FILED_BYTES:
                     yield tuple(map(np.concatenate, zip(*found)))
                     found = []
     if waiting:
@@ -127,7 +130,7 @@ def _tally(width: int, buckets: int):
 
 
 def _file(width: int, buckets: int):
-    """Files the anchors of texts by gram: a row per bucket and some BLOCKs of text."""
+    """Files the anchors of texts by gram: a row per bucket and FILED_BYTES of text."""
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids, names = batch["id"].to_numpy(np.int64), batch["name"].to_numpy(np.int64)
