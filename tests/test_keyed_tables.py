@@ -179,3 +179,13 @@ def test_unified_profiles_tell_json_types_apart(spark):
 def test_undeclared_paths_beside_very_long_numbers(spark):
     rows = [(None, ('{"extra":' + "9" * 5000 + "}").encode(), "users", 0, 0, None, 0)]
     assert [tuple(r) for r in quality.undeclared_paths(spark.createDataFrame(rows, ENVELOPE)).collect()] == [("extra", 1)]
+
+
+def test_stored_keys_are_not_broadcast(spark, monkeypatch):
+    root = os.path.join(tempfile.mkdtemp(prefix="keys-"), "t")
+    rows = spark.createDataFrame([("a", "x"), ("b", "x")], "id string, slot string")
+    keyed.write(spark, rows, root, 0, key=["id"], slot="slot")
+    plans = []
+    monkeypatch.setattr(keyed, "_replace", lambda df, *_: plans.append(df._jdf.queryExecution().executedPlan().toString()))
+    keyed.write(spark, rows, root, 1, key=["id"], slot="slot")
+    assert "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
