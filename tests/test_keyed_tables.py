@@ -189,3 +189,20 @@ def test_stored_keys_are_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(keyed, "_replace", lambda df, *_: plans.append(df._jdf.queryExecution().executedPlan().toString()))
     keyed.write(spark, rows, root, 1, key=["id"], slot="slot")
     assert "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
+
+
+def test_people_of_a_slot_move_in_one_call():
+    class State:
+        exists, get = False, None
+
+        def update(self, new):
+            self.exists, self.get = True, new
+
+    def call(*batches):
+        frames = [pd.DataFrame(b, columns=["person", "at", "offset", "partition", "country", "age"]) for b in batches]
+        return sorted(tuple(r) for out in residents._moves((0,), iter(frames), state) for r in out.itertuples(index=False))
+
+    state = State()
+    assert call([("a", 5, 1, 0, "France", 30), ("b", 5, 2, 0, "France", 50)], [("a", 4, 3, 0, "Spain", 29)]) == [("France", 1, 30, 1), ("France", 1, 50, 1)]
+    assert call([("a", 4, 4, 0, "Spain", 29), ("b", 5, 2, 0, "France", 50)]) == []
+    assert call([("b", 6, 5, 0, "Norway", None)]) == [("France", -1, -50, -1), ("Norway", 1, 0, 0)]

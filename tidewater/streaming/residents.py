@@ -2,7 +2,10 @@
 
 The stream remembers each person's latest profile. When a newer one comes, it sends
 the old row with a minus and the new one with a plus, and only these sums change the
-table. No micro-batch reads the other people.
+table.
+
+The state lies in slots of many people, since a call for each person would take far
+longer than the work on their rows. A micro-batch reads the slots of its people alone.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -17,24 +21,41 @@ from tidewater import paths
 from tidewater.operators import records
 from tidewater.sinks import snapshot
 
+#: Slots that people are dealt to by their key. A checkpoint keeps this number.
+SLOTS = 8192
+
 _MOVE = "country string, people long, age_sum long, aged long"
-_LATEST = "at long, offset long, partition int, country string, age int"
+_PLACE = ["at", "offset", "partition"]
+_LATEST = pa.schema([("person", pa.string()), ("at", pa.int64()), ("offset", pa.int64()), ("partition", pa.int32()),
+                     ("country", pa.string()), ("age", pa.float64())])
+
+
+def _pack(latest: pd.DataFrame) -> bytes:
+    batch = pa.RecordBatch.from_pandas(latest, _LATEST, preserve_index=False)
+    return batch.replace_schema_metadata().serialize().to_pybytes()
+
+
+def _unpack(packed: bytes) -> pd.DataFrame:
+    return pa.ipc.read_record_batch(pa.py_buffer(bytes(packed)), _LATEST).to_pandas()
 
 
 def _moves(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """A person's former row, taken back, and the new one; nothing if none is newer."""
-    before = tuple(state.get) if state.exists else None
+    """For the people of a slot, their former rows, taken back, and the new ones;
+    nothing for those without a newer one."""
+    before = _unpack(state.get[0]) if state.exists else None
     latest = before
     for rows in batches:
-        newest = rows.sort_values(["at", "offset", "partition"]).iloc[-1]
-        age = None if pd.isna(newest["age"]) else int(newest["age"])
-        found = (int(newest["at"]), int(newest["offset"]), int(newest["partition"]), newest["country"], age)
-        if latest is None or found[:3] > latest[:3]:
-            latest = found
-    if latest != before:
-        state.update(latest)
-        out = [(row[3], sign, sign * (row[4] or 0), sign * (row[4] is not None)) for row, sign in ((before, -1), (latest, 1)) if row is not None]
-        yield pd.DataFrame(out, columns=["country", "people", "age_sum", "aged"])
+        rows = rows[_LATEST.names].astype({"age": "float64"})
+        # What is stored comes last, so it stays where places are equal.
+        rows = rows if latest is None else pd.concat([rows, latest], ignore_index=True)
+        latest = rows.sort_values(_PLACE, kind="stable").drop_duplicates("person", keep="last")
+    changed = latest.assign(people=1)
+    if before is not None:
+        changed = pd.concat([before.assign(people=-1), changed]).drop_duplicates(["person", *_PLACE], keep=False)
+    if len(changed):
+        state.update((_pack(latest),))
+        sign, age = changed["people"], changed["age"]
+        yield pd.DataFrame({"country": changed["country"], "people": sign, "age_sum": sign * age.fillna(0).astype("int64"), "aged": sign * age.notna()})
 
 
 def moves(stream: DataFrame) -> DataFrame:
@@ -44,7 +65,8 @@ def moves(stream: DataFrame) -> DataFrame:
                       paths=["location.country", "dob.age"], only_objects=True)
     rows = p.select(F.hex("key").alias("person"), F.unix_micros("timestamp").alias("at"), "offset", "partition",
                     F.col("location.country").alias("country"), F.col("dob.age").alias("age"))
-    return rows.groupBy("person").applyInPandasWithState(_moves, _MOVE, _LATEST, "append", GroupStateTimeout.NoTimeout)
+    slots = rows.withColumn("slot", F.pmod(F.xxhash64("person"), F.lit(SLOTS)))
+    return slots.groupBy("slot").applyInPandasWithState(_moves, _MOVE, "latest binary", "append", GroupStateTimeout.NoTimeout)
 
 
 def apply_moves(spark: SparkSession, changes: DataFrame, root: str, batch_id: int) -> None:
